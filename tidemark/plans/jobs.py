@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import bronze, gold, metrics, silver
+from tidemark.operators import audit, bronze, capture, codec, gold, metrics, reconcile, rules, silver, timeline
 from tidemark.operators.bronze import COMPAT
+from tidemark.session import new_run_dir
+from tidemark.sources import topic
 from tidemark.sources.tables import read_table
+from tidemark.spec import BY_TABLE
 
 # Default instant for the point-in-time report: 2026-03-15 00:00 UTC.
 DEFAULT_AS_OF_MS = 1_773_532_800_000
@@ -160,3 +163,237 @@ def sales_by_category_as_of(spark: SparkSession, data_dir: str,
     """
     events = _events(spark, data_dir).where(F.col("timestamp") <= F.lit(as_of_ms))
     return metrics.sales_by_category(gold.sales_obt(events))
+
+
+# ---------------------------------------------------------------- audits of the change log
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records the warehouse consumed more than once."""
+    return audit.duplicate_deliveries(_events(spark, data_dir))
+
+
+def busiest_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 row keys with the most changes (the hot keys of history and state work)."""
+    return audit.busiest_keys(_events(spark, data_dir))
+
+
+def resent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes the producer sent again after a crash (same change, new offset)."""
+    return audit.resent_changes(_events(spark, data_dir))
+
+
+def validate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Envelope rule failures; failing records go to a quarantine table, valid ones on."""
+    out = new_run_dir(spark, "validate_envelopes")
+    events = _events(spark, data_dir)
+    violations = audit.envelope_violations(events)
+    violations.write.parquet(f"{out}/violations")
+    written = spark.read.parquet(f"{out}/violations")
+    failing = written.select("partition", "seq").distinct()
+    events.join(failing, ["partition", "seq"], "left_semi").write.parquet(f"{out}/quarantine")
+    events.join(failing, ["partition", "seq"], "left_anti").write.parquet(f"{out}/valid")
+    return written
+
+
+def freshness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """p50 / p95 / p99 of the delay between a source change and its capture, per table."""
+    return audit.freshness(_events(spark, data_dir))
+
+
+def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every list-price change of every product, with old and new price."""
+    return timeline.price_change_log(bronze.products_history(_events(spark, data_dir)))
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders move between statuses and how long they stay before each move."""
+    return timeline.order_status_transitions(bronze.orders_history(_events(spark, data_dir)))
+
+
+def resolve_id_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every changed primary key mapped to the key it finally carries."""
+    return timeline.resolve_id_changes(spark, _events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- checks on current state
+
+def _states(events: DataFrame) -> dict[str, DataFrame]:
+    return {"users": silver.current_users(events), "products": silver.current_products(events),
+            "orders": silver.current_orders(events), "order_items": silver.current_order_items(events)}
+
+
+def duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails carried by more than one current user."""
+    return rules.duplicate_emails(silver.current_users(_events(spark, data_dir)))
+
+
+def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows breaking the source's required-value and text-length rules."""
+    return rules.column_violations(_states(_events(spark, data_dir)))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows whose foreign key names no current parent."""
+    return rules.orphan_references(_states(_events(spark, data_dir)))
+
+
+def cascade_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DELETE events for current items of deleted orders (the source's cascade)."""
+    events = _events(spark, data_dir)
+    orders = silver.current_state(events, BY_TABLE["orders"], columns=(), keep_deleted=True)
+    return rules.cascade_deletes(orders, silver.current_order_items(events))
+
+
+def sample_users(spark: SparkSession, data_dir: str, n: int = 100, seed: str = "cdc") -> DataFrame:
+    """A reproducible seeded-hash sample of current users."""
+    return rules.sample_rows(silver.current_users(_events(spark, data_dir)), n, seed)
+
+
+# ---------------------------------------------------------------- reconciliation and lag
+
+def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {t: read_table(spark, data_dir, f"shop_{t}")
+            for t in ("users", "products", "orders", "order_items")}
+
+
+def reconcile_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, extra and changed rows between the source export and the warehouse."""
+    compared = reconcile.reconcile(_sources(spark, data_dir), _states(_events(spark, data_dir)))
+    return reconcile.differences(compared)
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-table counts of the source-to-warehouse reconciliation."""
+    compared = reconcile.reconcile(_sources(spark, data_dir), _states(_events(spark, data_dir)))
+    return reconcile.difference_counts(compared)
+
+
+def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records published to the topic but not yet in the warehouse, per table."""
+    return reconcile.replication_lag(read_table(spark, data_dir, "topic_records"),
+                                     _events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- topic codec
+
+def decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retained topic records decoded into envelopes (seq = offset)."""
+    return codec.decode_topic(read_table(spark, data_dir, "topic_records"))
+
+
+def broken_messages(spark: SparkSession, data_dir: str, max_broken: int | None = None) -> DataFrame:
+    """Topic records whose value is not a valid CDCEvent; with ``max_broken`` set, the
+    run fails when more records than that are broken."""
+    broken = codec.broken_messages(read_table(spark, data_dir, "topic_records"))
+    if max_broken is not None:
+        codec.enforce_broken_limit(broken.count(), max_broken)
+    return broken
+
+
+# ---------------------------------------------------------------- capture
+
+def relation_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of relation metadata and the log range in which it applies."""
+    return capture.relation_versions(read_table(spark, data_dir, "change_feed"))
+
+
+def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replication changes turned into keyed envelopes."""
+    return capture.capture_changes(read_table(spark, data_dir, "change_feed"))
+
+
+def capture_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replication changes that cannot become envelopes, with the reason."""
+    return capture.capture_rejects(read_table(spark, data_dir, "change_feed"))
+
+
+def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns added or removed between consecutive versions of relation metadata."""
+    return capture.schema_changes(read_table(spark, data_dir, "change_feed"))
+
+
+def slot_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backlog of unpublished changes in the replication slot, per table."""
+    return capture.slot_backlog(read_table(spark, data_dir, "change_feed"))
+
+
+DEFAULT_TRIGGER_TIME = "2026-03-29 00:00:00"
+
+
+def touch_updated_at(spark: SparkSession, data_dir: str, now: str = DEFAULT_TRIGGER_TIME) -> DataFrame:
+    """The source's update trigger applied to captured updates."""
+    envelopes = capture.capture_changes(read_table(spark, data_dir, "change_feed"))
+    return capture.touch_updated_at(envelopes, F.lit(now).cast("timestamp_ntz"))
+
+
+def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode captured envelopes as CDCEvent records and write them to the topic folder,
+    one topic partition per key and seq order within it; failures go to rejects."""
+    out = new_run_dir(spark, "publish_changes")
+    envelopes = capture.capture_changes(read_table(spark, data_dir, "change_feed"))
+    topic.publish(envelopes, f"{out}/topic", f"{out}/rejects")
+    return topic.read_topic_folder(spark, f"{out}/topic").select("seq", "key", "value", "partition")
+
+
+# ---------------------------------------------------------------- baskets and orders
+
+def _basket_inputs(spark: SparkSession, data_dir: str):
+    products = read_table(spark, data_dir, "shop_products")
+    lines = rules.valid_basket_lines(read_table(spark, data_dir, "baskets"), products)
+    return lines, products
+
+
+def price_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basket lines priced at the product's current price, with line totals."""
+    lines, products = _basket_inputs(spark, data_dir)
+    return rules.price_lines(lines, products)
+
+
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: the exact sum of its line totals and its number of lines."""
+    return rules.order_totals(read_table(spark, data_dir, "shop_order_items"))
+
+
+def order_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stated total differs from the sum of their lines, or without lines."""
+    return rules.order_total_mismatch(read_table(spark, data_dir, "shop_orders"),
+                                      read_table(spark, data_dir, "shop_order_items"))
+
+
+def decrement_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock per product after selling all waiting baskets, with no floor."""
+    lines, products = _basket_inputs(spark, data_dir)
+    return rules.decrement_stock(products, lines)
+
+
+def _max_item_id(spark: SparkSession, data_dir: str) -> int:
+    top = read_table(spark, data_dir, "shop_order_items").agg(F.max("id")).first()[0]
+    return int(top or 0)
+
+
+def assign_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New item ids above every existing id, consecutive in line_id order."""
+    lines, _ = _basket_inputs(spark, data_dir)
+    return rules.assign_ids(lines.select("line_id"), "line_id", _max_item_id(spark, data_dir),
+                            out="item_id")
+
+
+def create_orders_from_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn baskets into priced PENDING orders with new item ids and reduced stock.
+
+    Orders, items, stock changes and rejected lines are written together under one run
+    folder and a commit marker is written last, so readers see all of it or none.
+    """
+    out = new_run_dir(spark, "create_orders_from_baskets")
+    baskets = read_table(spark, data_dir, "baskets")
+    lines, products = _basket_inputs(spark, data_dir)
+    priced = rules.price_lines(lines, products).checkpoint()
+    orders = rules.new_orders(priced, lines)
+    items = rules.assign_ids(priced, "line_id", _max_item_id(spark, data_dir), out="id")
+    orders.write.parquet(f"{out}/orders")
+    items.select("id", "order_id", "product_id", "quantity", "unit_price", "line_id") \
+         .write.parquet(f"{out}/order_items")
+    rules.decrement_stock(products, lines).write.parquet(f"{out}/stock")
+    rules.rejected_basket_lines(baskets, products).write.parquet(f"{out}/rejects")
+    spark.createDataFrame([(out,)], "run string").write.json(f"{out}/_committed")
+    return spark.read.parquet(f"{out}/orders")

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tidemark.spec import MONEY_TYPE, envelope_schema
 
 _S, _L, _I = T.StringType(), T.LongType(), T.IntegerType()
-_TS, _ARR = T.TimestampType(), T.ArrayType(T.StringType())
+_TS, _ARR = T.TimestampNTZType(), T.ArrayType(T.StringType())
 
 
 def _schema(*fields) -> T.StructType:
