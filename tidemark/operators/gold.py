@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.bronze import COMPAT
-from tidemark.operators.silver import current_state
+from tidemark.operators.silver import current_state, state_from_history
 from tidemark.spec import BY_TABLE
 
 OBT_COLUMNS = ("order_item_id", "order_id", "user_id", "user_full_name", "product_id",
@@ -71,6 +71,21 @@ def sales_obt(events: DataFrame) -> DataFrame:
     return build_obt(items, orders, users, products)
 
 
+GOLD_COLUMNS = {"order_items": ("order_id", "product_id", "quantity", "unit_price"),
+                "orders": ("user_id", "total_amount", "status"),
+                "users": ("full_name",),
+                "products": ("name", "category", "brand")}
+
+
+def sales_obt_from_histories(histories: dict[str, DataFrame]) -> DataFrame:
+    """The wide table from stored history tables (clean), keyed by table name."""
+    st = {t: state_from_history(histories[t].select("id", *cols, "operation", "timestamp", "seq"),
+                                BY_TABLE[t], columns=cols)
+          for t, cols in GOLD_COLUMNS.items()}
+    items = st["order_items"].withColumnRenamed("timestamp", "event_timestamp")
+    return build_obt(items, st["orders"], st["users"], st["products"])
+
+
 def sales_obt_compat(events: DataFrame) -> DataFrame:
     """The original wide table: phantom id 0, surviving deletes and type defaults.
 

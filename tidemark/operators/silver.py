@@ -38,6 +38,14 @@ def current_state(events: DataFrame, spec: TableSpec, mode: str = CLEAN,
     """
     cols = tuple(columns if columns is not None else spec.current)
     hist = history(events, spec, mode, dedup=False, columns=("id",) + cols)
+    return state_from_history(hist, spec, mode, cols, keep_deleted)
+
+
+def state_from_history(hist: DataFrame, spec: TableSpec, mode: str = CLEAN,
+                       columns: tuple[str, ...] | None = None,
+                       keep_deleted: bool = False) -> DataFrame:
+    """``current_state`` from history rows (a stored history table or a derived one)."""
+    cols = tuple(columns if columns is not None else spec.current)
     values = list(cols) + ["operation", "timestamp", "seq"]
     state = latest_by_key(hist, ["id"], ["timestamp", "seq"], values)
     if mode == COMPAT:

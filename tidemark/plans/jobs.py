@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import audit, bronze, capture, codec, gold, metrics, reconcile, rules, silver, timeline
 from tidemark.operators.bronze import COMPAT
+from tidemark.plans import warehouse
 from tidemark.session import new_run_dir
 from tidemark.sources import topic
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import SCHEMAS, read_table, stream_table
+from tidemark.streaming import bronze_stream, drill, enrich, metrics_stream, state_stream
 from tidemark.spec import BY_TABLE
 
 # Default instant for the point-in-time report: 2026-03-15 00:00 UTC.
@@ -397,3 +399,108 @@ def create_orders_from_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     rules.rejected_basket_lines(baskets, products).write.parquet(f"{out}/rejects")
     spark.createDataFrame([(out,)], "run string").write.json(f"{out}/_committed")
     return spark.read.parquet(f"{out}/orders")
+
+
+# ---------------------------------------------------------------- warehouse plans and streams
+
+def _topic_segments(spark: SparkSession, data_dir: str, out: str, segments: int = 8) -> str:
+    """Lays the retained topic out as ordered segment files (one folder per topic
+    partition), the file form of the topic that streams read segment by segment."""
+    path = f"{out}/topic"
+    topic.write_segments(read_table(spark, data_dir, "topic_records"), path, "offset", segments)
+    return path
+
+
+def _segment_stream(spark: SparkSession, path: str):
+    def open_stream():
+        return (spark.readStream.schema(SCHEMAS["topic_records"]).option("maxFilesPerTrigger", "1")
+                .parquet(path))
+    return open_stream
+
+
+def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the topic into the four history tables, decoding each micro-batch once."""
+    out = new_run_dir(spark, "stream_bronze")
+    records = stream_table(spark, data_dir, "topic_records")
+    return bronze_stream.stream_bronze(spark, records, f"{out}/warehouse", f"{out}/checkpoint")
+
+
+def resume_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops the Bronze stream after its first micro-batch, restarts it from the
+    checkpoint and catches up; nothing is lost or written twice."""
+    out = new_run_dir(spark, "resume_bronze_stream")
+    segments = _topic_segments(spark, data_dir, out)
+    return bronze_stream.resume_bronze_stream(spark, _segment_stream(spark, segments),
+                                              f"{out}/warehouse", f"{out}/checkpoint")
+
+
+def rebuild_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refills a fresh warehouse from the retained topic in one batch; reports per table
+    the rows, keys and time range written."""
+    out = new_run_dir(spark, "rebuild_layers")
+    return warehouse.rebuild_layers(spark, read_table(spark, data_dir, "topic_records"),
+                                    f"{out}/warehouse")
+
+
+def register_warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers vw_current_* and analytics_sales_obt for SQL; returns their row counts."""
+    return warehouse.register_views(spark, warehouse.event_histories(_events(spark, data_dir)))
+
+
+def refresh_sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catches the warehouse up with the topic, registers the views and returns the
+    per-category dashboard metrics. A second run with nothing new writes nothing."""
+    root = warehouse.warehouse_root_for(spark, data_dir)
+    return warehouse.refresh_sales_dashboard(spark, _events(spark, data_dir),
+                                             read_table(spark, data_dir, "topic_records"), root)
+
+
+MERGE_CUT_MS = 1_773_532_800_000
+
+
+def merge_silver_increment(spark: SparkSession, data_dir: str, cut_ms: int = MERGE_CUT_MS) -> DataFrame:
+    """Upserts order history into a stored state table in two increments (before and
+    from ``cut_ms``), then merges the second increment again, which changes nothing."""
+    out = new_run_dir(spark, "merge_silver_increment")
+    events = _events(spark, data_dir)
+    first = bronze.orders_history(events.where(F.col("timestamp") < F.lit(cut_ms)))
+    rest = bronze.orders_history(events.where(F.col("timestamp") >= F.lit(cut_ms)))
+    return warehouse.merge_increments(spark, [first, rest, rest], out)
+
+
+def stream_current_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keeps the latest state of every product as changes stream in (tombstones kept)."""
+    out = new_run_dir(spark, "stream_current_products")
+    return state_stream.stream_current_products(
+        spark, stream_table(spark, data_dir, "cdc_events"), out, f"{out}/checkpoint")
+
+
+def stream_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-category sales refreshed after each micro-batch of changes."""
+    out = new_run_dir(spark, "stream_sales_by_category")
+    return metrics_stream.stream_sales_by_category(
+        spark, stream_table(spark, data_dir, "cdc_events"), out, f"{out}/checkpoint")
+
+
+def change_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records captured per table and minute, counted as the change stream arrives."""
+    out = new_run_dir(spark, "change_rate_per_minute")
+    return metrics_stream.change_rate_per_minute(
+        spark, stream_table(spark, data_dir, "cdc_events"), out, f"{out}/checkpoint")
+
+
+def enrich_items_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item change enriched with its order, user and product as of its time."""
+    out = new_run_dir(spark, "enrich_items_on_arrival")
+    return enrich.stream_enrich(spark, stream_table(spark, data_dir, "cdc_events"), out,
+                                f"{out}/checkpoint")
+
+
+def outage_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop ingestion, let the backlog build, resume from the checkpoint, then confirm
+    the backlog is gone and reconcile the warehouse with the source."""
+    out = new_run_dir(spark, "outage_drill")
+    segments = _topic_segments(spark, data_dir, out)
+    return drill.outage_drill(spark, read_table(spark, data_dir, "topic_records"),
+                              _segment_stream(spark, segments), _events(spark, data_dir),
+                              _sources(spark, data_dir), f"{out}/warehouse", f"{out}/checkpoint")
