@@ -5,14 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from tidemark.session import build_session  # noqa: E402
+from tidemark.session import build_session
 
 
 def data_root() -> str:

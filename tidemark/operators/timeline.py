@@ -60,13 +60,14 @@ def resolve_id_changes(spark: SparkSession, events: DataFrame, max_rounds: int =
     Lineage is cut with ``checkpoint()`` each round, so long chains do not grow the plan.
     """
     edges = key_change_edges(events).checkpoint()
-    e = edges.select("table_name", F.col("old_id").alias("_from"), F.col("new_id").alias("_to"))
+    e = edges.select(F.col("table_name").alias("_table"), F.col("old_id").alias("_from"),
+                     F.col("new_id").alias("_to"))
     paths = edges.select("table_name", "old_id", F.col("new_id").alias("cur"),
                          F.lit(1).alias("hops"), F.array("old_id").alias("seen"))
     done = None
     for _ in range(max_rounds):
-        step = paths.join(e, (paths["table_name"] == e["table_name"]) & (paths["cur"] == e["_from"]),
-                          "left").drop(e["table_name"])
+        step = paths.join(e, (paths["table_name"] == e["_table"]) & (paths["cur"] == e["_from"]),
+                          "left").drop("_table", "_from")
         ended = step.where(F.col("_to").isNull()).select(
             "table_name", "old_id", F.col("cur").alias("final_id"), "hops")
         looped = step.where(F.col("_to").isNotNull() & (
