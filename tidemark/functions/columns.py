@@ -44,6 +44,13 @@ def row_image(spec: TableSpec) -> Column:
     return F.when(F.col("operation") == "DELETE", image(spec, "before")).otherwise(image(spec, "after"))
 
 
+def row_field(spec: TableSpec, column: str) -> Column:
+    """One column of the row image, chosen leaf by leaf so that nested-column pruning
+    reads only this leaf of each image from Parquet."""
+    return F.when(F.col("operation") == "DELETE", image(spec, "before")[column]) \
+            .otherwise(image(spec, "after")[column])
+
+
 def epoch_ms_to_ntz(ms: Column) -> Column:
     """Epoch milliseconds as a UTC TIMESTAMP_NTZ, whatever the session zone."""
     return F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH_NTZ))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import compat_default, image, row_image, typed
+from tidemark.functions.columns import compat_default, image, row_field, typed
 from tidemark.spec import BY_TABLE, SHOP, TableSpec
 
 CLEAN, COMPAT = "clean", "compat"
@@ -50,18 +50,15 @@ def history(events: DataFrame, spec: TableSpec, mode: str = CLEAN,
     if dedup and "partition" in events.columns:
         rows = drop_repeated_deliveries(rows)
     kinds = spec.kinds
-    current = row_image(spec)
     before = image(spec, "before")
     after = image(spec, "after")
-
-    def version(img, operation):
-        return F.struct(*[typed(img[c], kinds[c]).alias(c) for c in cols],
-                        operation.alias("operation"))
-
+    current = F.struct(*[typed(row_field(spec, c), kinds[c]).alias(c) for c in cols],
+                       F.col("operation").alias("operation"))
+    retired = F.struct(*[typed(before[c], kinds[c]).alias(c) for c in cols],
+                       F.lit("DELETE").alias("operation"))
     # An UPDATE that changes the primary key also retires the old key.
     key_moved = (F.col("operation") == "UPDATE") & (before["id"] != after["id"])
-    versions = F.array(version(current, F.col("operation")),
-                       F.when(key_moved, version(before, F.lit("DELETE"))))
+    versions = F.array(current, F.when(key_moved, retired))
     return (rows.select(F.explode(versions).alias("v"), "timestamp", "seq")
                 .where(F.col("v").isNotNull())
                 .select(*[F.col("v")[c].alias(c) for c in cols],
@@ -102,7 +99,7 @@ def history_keys(events: DataFrame, specs=SHOP) -> DataFrame:
     after_id = F.lit(None).cast("int")
     for s in specs:
         is_t = F.col("table_name") == s.table
-        cur_id = F.when(is_t, row_image(s)["id"]).otherwise(cur_id)
+        cur_id = F.when(is_t, row_field(s, "id")).otherwise(cur_id)
         before_id = F.when(is_t, image(s, "before")["id"]).otherwise(before_id)
         after_id = F.when(is_t, image(s, "after")["id"]).otherwise(after_id)
     key_moved = (F.col("operation") == "UPDATE") & (before_id != after_id)

@@ -170,7 +170,8 @@ def cascade_deletes(order_state: DataFrame, items: DataFrame) -> DataFrame:
 
 def sample_rows(df: DataFrame, n: int = 100, seed: str = "cdc", key: str = "id") -> DataFrame:
     """A reproducible sample without replacement: the n rows with the smallest
-    MD5(seed || ':' || key), ties by key. Planned as a per-task top-n, not a sort."""
+    MD5(seed || ':' || key), ties by key; a row without a key has no digest and comes
+    last. Planned as a per-task top-n, not a sort."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    return df.orderBy(digest, F.col(key)).limit(n)
+    return df.orderBy(digest.asc_nulls_last(), F.col(key).asc_nulls_last()).limit(n)
 

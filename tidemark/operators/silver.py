@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import row_field
 from tidemark.operators.bronze import CLEAN, COMPAT, history
 from tidemark.spec import BY_TABLE, TableSpec
 
@@ -84,17 +85,14 @@ def stock_levels(events: DataFrame) -> DataFrame:
     flash-sale product's many versions from landing in one task.
     """
     spec = BY_TABLE["products"]
-    rows = (events.where(F.col("table_name") == spec.table)
-            .select("partition", "seq", "timestamp", "operation",
-                    F.col("before")[spec.branch].alias("b"), F.col("after")[spec.branch].alias("a")))
-    is_delete = F.col("operation") == "DELETE"
-    cur = F.when(is_delete, F.col("b")).otherwise(F.col("a"))
-    moved = (F.col("operation") == "UPDATE") & (F.col("b")["id"] != F.col("a")["id"])
+    rows = events.where(F.col("table_name") == spec.table)
+    b, a = F.col("before")[spec.branch], F.col("after")[spec.branch]
+    moved = (F.col("operation") == "UPDATE") & (b["id"] != a["id"])
     versions = F.array(
-        F.struct(cur["id"].alias("id"), cur["stock_quantity"].alias("stock_quantity"),
+        F.struct(row_field(spec, "id").alias("id"),
+                 row_field(spec, "stock_quantity").alias("stock_quantity"),
                  F.col("operation").alias("operation")),
-        F.when(moved, F.struct(F.col("b")["id"].alias("id"),
-                               F.col("b")["stock_quantity"].alias("stock_quantity"),
+        F.when(moved, F.struct(b["id"].alias("id"), b["stock_quantity"].alias("stock_quantity"),
                                F.lit("DELETE").alias("operation"))))
     hist = (rows.select("partition", "seq", "timestamp", F.explode(versions).alias("v"))
                 .where(F.col("v").isNotNull())
