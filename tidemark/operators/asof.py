@@ -22,6 +22,9 @@ def as_of(rows: DataFrame, key: str, time_col: str, dim_history: DataFrame,
     NULL when there was none or it was deleted. ``dim_history`` has ``id, <columns>,
     operation, timestamp, seq``."""
     value = F.struct(*[F.col(c).alias(c) for c in columns], F.col("operation").alias("operation"))
+    # only versions of keys the probing rows ask for take part (a semi-join on the keys)
+    wanted = rows.select(F.col(key).cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
+    dim_history = dim_history.withColumn("id", F.col("id").cast("bigint")).join(wanted, "id", "left_semi")
     dims = (dim_history.where(F.col("id").isNotNull())
             .select(F.col("id").cast("bigint").alias("_k"), F.col("timestamp").alias("_t"),
                     F.lit(0).alias("_side"), F.col("seq").alias("_s"), value.alias("_v")))
