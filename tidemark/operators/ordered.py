@@ -4,23 +4,27 @@ A window ``partitionBy(key).orderBy(time)`` sends all versions of a key to one t
 flash-sale product alone is a tenth of all change rows, and any hot key can be far more.
 These operators split each key's timeline into time buckets instead:
 
-1. rows shuffle once on ``(key, bucket)``; the window runs per (key, bucket), so a hot key
+1. rows shuffle once on ``(key, bucket)``; the windows run per (key, bucket), so a hot key
    spreads over as many tasks as it has buckets;
-2. a per-(key, bucket) summary is an ordinary decomposable aggregate, combined map-side;
-3. a window over the summary, per key ordered by bucket, carries values across bucket
-   boundaries. A key has at most (time span / bucket width) summary rows, however many
+2. the first row of each (key, bucket) also carries the bucket's summary (its last value),
+   so the summary comes from the already partitioned rows, without another scan;
+3. a window over the summaries, per key ordered by bucket, carries values across bucket
+   boundaries. A key has at most (time span / bucket width) summaries, however many
    versions it has;
-4. the carried values join back on ``(key, bucket)``; the big side is already
-   partitioned that way, so only the small summary moves.
+4. the carried values join back on ``(key, bucket)``. The big side is already
+   partitioned on exactly these columns, so only the small summary moves.
 
+Keys are compared null-safely (rows without a key form one group, as in SQL) through a
+non-null surrogate (value or default, plus an is-null flag); using the surrogate in every
+step keeps the partitioning of step 1 valid for the join of step 4.
 Results are exact: the bucket is a monotone function of the ordering's leading column.
-Keys compare null-safely, so rows without a key still form one group, as in SQL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # One hour: a hot key's hour of versions is the largest unit a single task sorts.
 DEFAULT_BUCKET_MS = 3_600_000
@@ -31,11 +35,22 @@ def time_bucket(ts: Column, width_ms: int = DEFAULT_BUCKET_MS) -> Column:
     return F.floor(ts / F.lit(width_ms)).cast("long")
 
 
-def _join_carry(rows: DataFrame, carried: DataFrame, keys: list[str]) -> DataFrame:
-    c = carried.select(*[F.col(k).alias(f"_c_{k}") for k in keys],
-                       F.col(_B).alias("_c_b"), "_carry")
-    cond = [rows[k].eqNullSafe(c[f"_c_{k}"]) for k in keys] + [rows[_B] == c["_c_b"]]
-    return rows.join(c, cond, "left").drop(*[f"_c_{k}" for k in keys], "_c_b")
+def _with_surrogates(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    cols = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        default = F.lit("") if isinstance(dtype, T.StringType) else F.lit(0).cast(dtype)
+        df = df.withColumn(f"_kv{i}", F.coalesce(F.col(k), default)) \
+               .withColumn(f"_kn{i}", F.col(k).isNull())
+        cols += [f"_kv{i}", f"_kn{i}"]
+    return df, cols
+
+
+def _carry_back(rows: DataFrame, sk: list[str], carry: Column) -> DataFrame:
+    """Joins each row with the value carried into its (key, bucket) from earlier buckets."""
+    summary = rows.where(F.col("_rn") == 1).select(*sk, _B, "_blast")
+    carried = summary.select(*sk, _B, carry.over(Window.partitionBy(*sk).orderBy(_B)).alias("_carry"))
+    return rows.join(carried, [*sk, _B], "left")
 
 
 def previous_in_key(df: DataFrame, keys: list[str], order: list[str], value: str,
@@ -43,18 +58,17 @@ def previous_in_key(df: DataFrame, keys: list[str], order: list[str], value: str
                     out: str = "prev") -> DataFrame:
     """Adds ``out`` = ``value`` of the previous row of the same key in ``order`` and
     ``has_prev`` (False on a key's first row). ``order`` must start with ``time_col``."""
-    rows = df.withColumn(_B, time_bucket(F.col(time_col), width_ms))
-    in_bucket = Window.partitionBy(*keys, _B).orderBy(*order)
+    rows, sk = _with_surrogates(df.withColumn(_B, time_bucket(F.col(time_col), width_ms)), keys)
+    in_bucket = Window.partitionBy(*sk, _B).orderBy(*order)
+    whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     boxed = F.struct(F.col(value).alias("v"))
     rows = (rows.withColumn("_rn", F.row_number().over(in_bucket))
-                .withColumn("_lag", F.lag(boxed).over(in_bucket)))
-    summary = rows.groupBy(*keys, _B).agg(F.max_by(boxed, F.struct(*order)).alias("_last"))
-    carried = summary.select(*keys, _B, F.lag("_last").over(
-        Window.partitionBy(*keys).orderBy(_B)).alias("_carry"))
+                .withColumn("_lag", F.lag(boxed).over(in_bucket))
+                .withColumn("_blast", F.last(boxed).over(whole)))
+    joined = _carry_back(rows, sk, F.lag("_blast"))
     prev = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))
-    return (_join_carry(rows, carried, keys)
-            .withColumn(out, prev["v"]).withColumn("has_prev", prev.isNotNull())
-            .drop("_rn", "_lag", "_carry", _B))
+    return (joined.withColumn(out, prev["v"]).withColumn("has_prev", prev.isNotNull())
+                  .drop("_rn", "_lag", "_blast", "_carry", _B, *sk))
 
 
 def last_known(df: DataFrame, keys: list[str], order: list[str], value: str,
@@ -62,15 +76,17 @@ def last_known(df: DataFrame, keys: list[str], order: list[str], value: str,
     """Adds ``out`` = the last non-NULL ``value`` among rows of the same key up to and
     including this one in ``order``. With ``value`` set only on the rows of a looked-up
     side, this is an as-of join. ``order`` must start with ``time_col``."""
-    rows = df.withColumn(_B, time_bucket(F.col(time_col), width_ms))
-    upto = (Window.partitionBy(*keys, _B).orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("_in", F.last(F.col(value), ignorenulls=True).over(upto))
-    has_value = F.when(F.col(value).isNotNull(), F.struct(*order))
-    summary = rows.groupBy(*keys, _B).agg(F.max_by(F.col(value), has_value).alias("_last"))
-    before = (Window.partitionBy(*keys).orderBy(_B)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = summary.select(*keys, _B, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-    return (_join_carry(rows, carried, keys)
-            .withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")))
-            .drop("_in", "_carry", _B))
+    rows, sk = _with_surrogates(df.withColumn(_B, time_bucket(F.col(time_col), width_ms)), keys)
+    in_bucket = Window.partitionBy(*sk, _B).orderBy(*order)
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (rows.withColumn("_rn", F.row_number().over(in_bucket))
+                .withColumn("_in", F.last(F.col(value), ignorenulls=True).over(upto))
+                .withColumn("_blast", F.last(F.col(value), ignorenulls=True).over(whole)))
+    carry = F.last("_blast", ignorenulls=True)
+    summary = rows.where(F.col("_rn") == 1).select(*sk, _B, "_blast")
+    before = Window.partitionBy(*sk).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*sk, _B, carry.over(before).alias("_carry"))
+    joined = rows.join(carried, [*sk, _B], "left")
+    return (joined.withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")))
+                  .drop("_rn", "_in", "_blast", "_carry", _B, *sk))
