@@ -18,6 +18,12 @@ from tidemark.operators.bronze import COMPAT
 from tidemark.operators.silver import current_state, state_from_history
 from tidemark.spec import BY_TABLE
 
+GOLD_COLUMNS = {"order_items": ("order_id", "product_id", "quantity", "unit_price"),
+                "orders": ("user_id", "total_amount", "status"),
+                "users": ("full_name",),
+                "products": ("name", "category", "brand")}
+
+
 OBT_COLUMNS = ("order_item_id", "order_id", "user_id", "user_full_name", "product_id",
                "product_name", "product_category", "product_brand", "quantity", "unit_price",
                "order_total_amount", "order_status", "timestamp")
@@ -60,27 +66,16 @@ def sales_obt(events: DataFrame) -> DataFrame:
     Each current-state frame is built with only the columns Gold needs, so the history
     scans read only those leaves of the nested images.
     """
-    items = current_state(events, BY_TABLE["order_items"],
-                          columns=("order_id", "product_id", "quantity", "unit_price"))
-    items = items.withColumnRenamed("timestamp", "event_timestamp")
-    orders = current_state(events, BY_TABLE["orders"],
-                           columns=("user_id", "total_amount", "status"))
-    users = current_state(events, BY_TABLE["users"], columns=("full_name",))
-    products = current_state(events, BY_TABLE["products"],
-                             columns=("name", "category", "brand"))
-    return build_obt(items, orders, users, products)
-
-
-GOLD_COLUMNS = {"order_items": ("order_id", "product_id", "quantity", "unit_price"),
-                "orders": ("user_id", "total_amount", "status"),
-                "users": ("full_name",),
-                "products": ("name", "category", "brand")}
+    st = {t: current_state(events, BY_TABLE[t], columns=cols, cast_id=False)
+          for t, cols in GOLD_COLUMNS.items()}
+    items = st["order_items"].withColumnRenamed("timestamp", "event_timestamp")
+    return build_obt(items, st["orders"], st["users"], st["products"])
 
 
 def sales_obt_from_histories(histories: dict[str, DataFrame]) -> DataFrame:
     """The wide table from stored history tables (clean), keyed by table name."""
     st = {t: state_from_history(histories[t].select("id", *cols, "operation", "timestamp", "seq"),
-                                BY_TABLE[t], columns=cols)
+                                BY_TABLE[t], columns=cols, cast_id=False)
           for t, cols in GOLD_COLUMNS.items()}
     items = st["order_items"].withColumnRenamed("timestamp", "event_timestamp")
     return build_obt(items, st["orders"], st["users"], st["products"])

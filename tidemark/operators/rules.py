@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import line_amount
+from tidemark.session import work_root
 from tidemark.spec import SHOP
 
 # ------------------------------------------------------------------ baskets and orders
@@ -86,6 +87,7 @@ def assign_ids(rows: DataFrame, order_col: str, start_after: int, out: str = "ne
     row count (one row per partition, so its size is bounded by the partition count)
     gives every partition its offset through a broadcast join.
     """
+    work_root(rows.sparkSession)
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (rows.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
               .withColumn("_part", F.spark_partition_id())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.bronze import drop_repeated_deliveries
 from tidemark.operators.ordered import previous_in_key
 from tidemark.operators.silver import latest_by_key
+from tidemark.session import work_root
 from tidemark.spec import SHOP
 
 
@@ -59,6 +60,7 @@ def resolve_id_changes(spark: SparkSession, events: DataFrame, max_rounds: int =
     id was already visited (a cycle: final id NULL, hops = edges before the repeat).
     Lineage is cut with ``checkpoint()`` each round, so long chains do not grow the plan.
     """
+    work_root(spark)
     edges = key_change_edges(events).checkpoint()
     e = edges.select(F.col("table_name").alias("_table"), F.col("old_id").alias("_from"),
                      F.col("new_id").alias("_to"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,15 +35,17 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and state that jobs write.
 
-    It is the cluster's ``spark.checkpoint.dir``. The library never invents a local
-    folder: a session without that setting is a configuration error.
+    It is the cluster's ``spark.checkpoint.dir``. On a cluster a session without that
+    setting is a configuration error; only a single-machine (``local``) session gets a
+    fresh temporary folder, which is then also its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="tidemark-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

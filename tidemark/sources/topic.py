@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.codec import encode_envelopes
+from tidemark.session import work_root
 
 TOPIC = "cdc-events"
 TOPIC_PARTITIONS = 3
@@ -52,6 +53,7 @@ def publish(envelopes: DataFrame, topic_path: str, rejects_path: str,
             partitions: int = TOPIC_PARTITIONS) -> None:
     """Encodes envelopes and appends them to the topic folder; failures to rejects."""
     records, rejects = to_records(envelopes, partitions)
+    work_root(envelopes.sparkSession)
     records = records.checkpoint()
     write_segments(records, topic_path)
     rejects.write.mode("append").parquet(rejects_path)
