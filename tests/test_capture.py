@@ -87,3 +87,10 @@ def test_empty_input_gives_empty_tables_with_schemas(spark):
     empty = spark.createDataFrame([], SCHEMAS["change_feed"])
     assert capture.capture_changes(empty).count() == 0
     assert "after" in capture.capture_changes(empty).columns
+
+
+def test_metadata_lookup_without_broadcast_gives_the_same_envelopes(messages, monkeypatch):
+    expected = sorted(capture.capture_changes(messages).collect())
+    monkeypatch.setattr(capture, "MAX_BROADCAST_VERSIONS", 0)
+    assert sorted(capture.capture_changes(messages).collect()) == expected
+    assert {r["seq"] for r in capture.capture_rejects(messages).collect()} == {1, 8, 12}

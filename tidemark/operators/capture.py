@@ -25,6 +25,12 @@ CHANGE_KINDS = ("INSERT", "UPDATE", "DELETE")
 MAX_BROADCAST_VERSIONS = 100_000
 
 
+def keep_row_changes(feed: DataFrame) -> DataFrame:
+    """Row changes only: transaction markers and truncates carry no row and are dropped;
+    relation messages are metadata (see ``relation_versions``)."""
+    return feed.where(F.col("kind").isin(*CHANGE_KINDS))
+
+
 def relation_versions(feed: DataFrame) -> DataFrame:
     """Each RELATION message with the seq range in which its column names apply."""
     rel = feed.where(F.col("kind") == "RELATION").select("seq", "relation_id", "table_name", "columns")
@@ -36,7 +42,7 @@ def relation_versions(feed: DataFrame) -> DataFrame:
 def changes_with_metadata(feed: DataFrame) -> DataFrame:
     """Row changes with the metadata version in force (``table_name``, ``columns``);
     both NULL when the relation was never described before the change."""
-    changes = feed.where(F.col("kind").isin(*CHANGE_KINDS)).drop("table_name", "columns")
+    changes = keep_row_changes(feed).drop("table_name", "columns")
     versions = relation_versions(feed)
     if versions.count() <= MAX_BROADCAST_VERSIONS:
         v = versions.select(F.col("relation_id").alias("_rid"), "table_name", "columns",
@@ -78,11 +84,18 @@ def _value(tuple_col: str, name: str, kind: str) -> Column:
     return F.coalesce(raw, F.lit(""))
 
 
+def map_tuple(spec, tuple_col: str) -> Column:
+    """One table's row struct from a positional tuple, matched to the column names in
+    force by name: reordered columns work, extra columns are ignored, missing ones
+    read as '' or 0."""
+    return F.struct(*[_value(tuple_col, c, k).alias(c) for c, k in spec.columns])
+
+
 def _image(tuple_col: str) -> Column:
     """Entity union from a positional tuple: only the branch of the change's table."""
     branches = []
     for s in SHOP:
-        row = F.struct(*[_value(tuple_col, c, k).alias(c) for c, k in s.columns])
+        row = map_tuple(s, tuple_col)
         branches.append(F.when((F.col("table_name") == s.table) & F.col(tuple_col).isNotNull(), row)
                         .alias(s.branch))
     known = F.col("table_name").isin([s.table for s in SHOP]) & F.col(tuple_col).isNotNull()

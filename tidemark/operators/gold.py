@@ -103,3 +103,22 @@ def sales_obt_compat(events: DataFrame) -> DataFrame:
     rows = join_products(rows, products).fillna(
         "", ["product_name", "product_category", "product_brand"])
     return rows.select(*OBT_COLUMNS)
+
+
+# Largest number of state rows ``lookup`` ships to every task.
+MAX_LOOKUP_ROWS = 5_000_000
+
+
+def lookup(df: DataFrame, state: DataFrame, key: str, columns: dict[str, str],
+           max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
+    """Dictionary-style lookup: ``columns`` (state column -> output name) of the state
+    row whose id equals ``df[key]``; NULL when there is none.
+
+    The state is persisted and counted once; it is broadcast only when it holds at most
+    ``max_rows`` rows, otherwise the lookup is an ordinary left join that Spark plans
+    from measured sizes (AQE splits a skewed key's partition).
+    """
+    cached = state.select(F.col("id").alias("_lk_id"),
+                          *[F.col(c).alias(o) for c, o in columns.items()]).persist()
+    side = F.broadcast(cached) if cached.count() <= max_rows else cached
+    return df.join(side, df[key] == side["_lk_id"], "left").drop("_lk_id")

@@ -115,6 +115,34 @@ def new_orders(priced: DataFrame, lines: DataFrame) -> DataFrame:
                     F.lit("PENDING").alias("status"), "created_at"))
 
 
+# Source column defaults applied when an insert omits the column.
+COLUMN_DEFAULTS = {"products": {"stock_quantity": 0}, "orders": {"status": "PENDING"}}
+ROW_TIME_COLUMNS = ("created_at", "updated_at")
+
+
+def apply_defaults(df: DataFrame, table: str, now) -> DataFrame:
+    """Adds the columns an insert may omit: stock 0, status 'PENDING', row times ``now``.
+    Columns present in ``df`` are kept as they are (an explicit NULL stays NULL)."""
+    from tidemark.spec import BY_TABLE
+    spec = BY_TABLE[table]
+    added = {}
+    for c, _ in spec.columns:
+        if c in df.columns:
+            continue
+        if c in COLUMN_DEFAULTS.get(table, {}):
+            added[c] = F.lit(COLUMN_DEFAULTS[table][c]).cast(spec.typed(c))
+        elif c in ROW_TIME_COLUMNS:
+            added[c] = now.cast("timestamp_ntz")
+    return df.withColumns(added) if added else df
+
+
+def check_unique(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Values of ``columns`` held by more than one row, with the row count; rows with a
+    NULL in them are not compared, as a unique constraint does."""
+    present = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
+    return present.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+
+
 # ------------------------------------------------------------------ checks on current state
 
 

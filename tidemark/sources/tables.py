@@ -66,3 +66,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(data_dir)
+
+
+def read_changes(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """The ordered feed of replication messages (batch or stream)."""
+    return stream_table(spark, data_dir, "change_feed") if streaming \
+        else read_table(spark, data_dir, "change_feed")
+
+
+def read_envelopes(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """Consumed change envelopes (batch or stream)."""
+    return stream_table(spark, data_dir, "cdc_events") if streaming \
+        else read_table(spark, data_dir, "cdc_events")
+
+
+def read_topic(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """Retained topic records as a Kafka source returns them (batch or stream)."""
+    return stream_table(spark, data_dir, "topic_records") if streaming \
+        else read_table(spark, data_dir, "topic_records")

@@ -40,6 +40,18 @@ def to_records(envelopes: DataFrame, partitions: int = TOPIC_PARTITIONS) -> tupl
     return records, rejects
 
 
+def partition_by_key(records: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Assigns each record its key's topic partition and orders each partition by seq,
+    so all changes of a row travel through one partition in log order."""
+    return (records.withColumn("partition", partition_for(F.col("key"), partitions))
+            .repartitionByRange("partition", "seq").sortWithinPartitions("partition", "seq"))
+
+
+def write_topic(records: DataFrame, path: str) -> None:
+    """Appends ``seq, key, value, partition`` records to a topic folder."""
+    write_segments(records, path)
+
+
 def write_segments(records: DataFrame, path: str, order_col: str = "seq",
                    segments: int | None = None) -> None:
     """Writes records as ordered segment files under ``path/partition=N``."""
