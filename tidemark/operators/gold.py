@@ -66,7 +66,7 @@ def sales_obt(events: DataFrame) -> DataFrame:
     Each current-state frame is built with only the columns Gold needs, so the history
     scans read only those leaves of the nested images.
     """
-    st = {t: current_state(events, BY_TABLE[t], columns=cols, cast_id=False)
+    st = {t: current_state(events, BY_TABLE[t], columns=cols)
           for t, cols in GOLD_COLUMNS.items()}
     items = st["order_items"].withColumnRenamed("timestamp", "event_timestamp")
     return build_obt(items, st["orders"], st["users"], st["products"])
@@ -75,7 +75,7 @@ def sales_obt(events: DataFrame) -> DataFrame:
 def sales_obt_from_histories(histories: dict[str, DataFrame]) -> DataFrame:
     """The wide table from stored history tables (clean), keyed by table name."""
     st = {t: state_from_history(histories[t].select("id", *cols, "operation", "timestamp", "seq"),
-                                BY_TABLE[t], columns=cols, cast_id=False)
+                                BY_TABLE[t], columns=cols)
           for t, cols in GOLD_COLUMNS.items()}
     items = st["order_items"].withColumnRenamed("timestamp", "event_timestamp")
     return build_obt(items, st["orders"], st["users"], st["products"])

@@ -30,7 +30,7 @@ def latest_by_key(df: DataFrame, keys: list[str], order_by: list[str],
 
 def current_state(events: DataFrame, spec: TableSpec, mode: str = CLEAN,
                   columns: tuple[str, ...] | None = None,
-                  keep_deleted: bool = False, cast_id: bool = True) -> DataFrame:
+                  keep_deleted: bool = False) -> DataFrame:
     """Latest version of every row of one table.
 
     clean: id as BIGINT, deleted ids removed (or flagged with ``deleted`` when
@@ -39,23 +39,24 @@ def current_state(events: DataFrame, spec: TableSpec, mode: str = CLEAN,
     """
     cols = tuple(columns if columns is not None else spec.current)
     hist = history(events, spec, mode, dedup=False, columns=("id",) + cols)
-    return state_from_history(hist, spec, mode, cols, keep_deleted, cast_id)
+    return state_from_history(hist, spec, mode, cols, keep_deleted)
 
 
 def state_from_history(hist: DataFrame, spec: TableSpec, mode: str = CLEAN,
                        columns: tuple[str, ...] | None = None,
-                       keep_deleted: bool = False, cast_id: bool = True) -> DataFrame:
+                       keep_deleted: bool = False) -> DataFrame:
     """``current_state`` from history rows (a stored history table or a derived one).
 
-    ``cast_id=False`` keeps the id exactly as grouped; a join on it then reuses the
-    aggregate's hash partitioning instead of shuffling the state again."""
+    In clean mode the id is widened to BIGINT before grouping, so the state comes out
+    hash-partitioned on the very column that joins and reconciliation compare; they
+    reuse that partitioning instead of shuffling the state again."""
     cols = tuple(columns if columns is not None else spec.current)
     values = list(cols) + ["operation", "timestamp", "seq"]
+    if mode != COMPAT:
+        hist = hist.withColumn("id", F.col("id").cast("bigint"))
     state = latest_by_key(hist, ["id"], ["timestamp", "seq"], values)
     if mode == COMPAT:
         return state
-    if cast_id:
-        state = state.withColumn("id", F.col("id").cast("bigint"))
     if keep_deleted:
         return state.withColumn("deleted", F.col("operation") == "DELETE")
     return state.where(F.col("operation") != "DELETE")
