@@ -81,6 +81,14 @@ def sales_obt_from_histories(histories: dict[str, DataFrame]) -> DataFrame:
     return build_obt(items, st["orders"], st["users"], st["products"])
 
 
+def sales_obt_from_states(states: dict[str, DataFrame]) -> DataFrame:
+    """The wide table from stored latest-version tables (one row per id, tombstones
+    included), keyed by table name; no aggregation is needed."""
+    live = {t: df.where(F.col("operation") != "DELETE") for t, df in states.items()}
+    items = live["order_items"].withColumnRenamed("timestamp", "event_timestamp")
+    return build_obt(items, live["orders"], live["users"], live["products"])
+
+
 def sales_obt_compat(events: DataFrame) -> DataFrame:
     """The original wide table: phantom id 0, surviving deletes and type defaults.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from tidemark.functions.columns import epoch_ms_to_ntz
 from tidemark.operators import gold, metrics
 from tidemark.operators.bronze import drop_repeated_deliveries, history
 from tidemark.operators.silver import latest_by_key
-from tidemark.sources.history_store import write_history
+from tidemark.sources.history_store import last_marker, write_history, write_marker
 from tidemark.spec import SHOP
 from tidemark.streaming.runner import run_available
 
@@ -44,12 +43,8 @@ SILVER_COLUMNS = gold.GOLD_COLUMNS
 
 
 def _state_version(spark: SparkSession, root: str, table: str, below: int) -> DataFrame | None:
-    """The newest stored state version of a table older than ``below``."""
-    try:
-        versions = spark.read.parquet(f"{root}/silver/{table}")
-    except AnalysisException:
-        return None
-    top = versions.where(F.col("v") < below).agg(F.max("v")).first()[0]
+    """The newest completed state version of a table older than ``below``."""
+    top = last_marker(spark, root, "silver", below)
     return None if top is None else spark.read.parquet(f"{root}/silver/{table}/v={top}")
 
 
@@ -67,7 +62,7 @@ def fold_batch(spark: SparkSession, events: DataFrame, root: str, batch_id: int)
             hist = history(events, spec)
             write_history(hist, f"{root}/bronze", spec.table, batch_id)
             cols = SILVER_COLUMNS[spec.table]
-            rows = hist.select("id", *cols, "operation", "timestamp", "seq")
+            rows = hist.select(F.col("id").cast("bigint").alias("id"), *cols, "operation", "timestamp", "seq")
             prev = _state_version(spark, root, spec.table, batch_id)
             if prev is not None:
                 rows = rows.unionByName(prev.select(*rows.columns))
@@ -76,7 +71,8 @@ def fold_batch(spark: SparkSession, events: DataFrame, root: str, batch_id: int)
             path = f"{root}/silver/{spec.table}/v={batch_id}"
             state.write.mode("overwrite").parquet(path)
             states[spec.table] = spark.read.parquet(path)
-        obt = gold.sales_obt_from_histories(states)
+        write_marker(spark, root, "silver", batch_id)
+        obt = gold.sales_obt_from_states(states)
         return metrics.sales_by_category(obt)
     finally:
         events.unpersist()
