@@ -39,9 +39,6 @@ def image(spec: TableSpec, side: str) -> Column:
     return F.col(side)[spec.branch]
 
 
-def row_image(spec: TableSpec) -> Column:
-    """The image that describes the row: ``after``, or ``before`` for a DELETE."""
-    return F.when(F.col("operation") == "DELETE", image(spec, "before")).otherwise(image(spec, "after"))
 
 
 def row_field(spec: TableSpec, column: str) -> Column:

@@ -81,8 +81,6 @@ def order_items_history(events: DataFrame, mode: str = CLEAN) -> DataFrame:
     return history(events, BY_TABLE["order_items"], mode)
 
 
-def all_histories(events: DataFrame, mode: str = CLEAN, specs=SHOP) -> dict[str, DataFrame]:
-    return {s.table: history(events, s, mode) for s in specs}
 
 
 def history_keys(events: DataFrame, specs=SHOP) -> DataFrame:

@@ -16,7 +16,7 @@ from tidemark.operators.bronze import COMPAT
 from tidemark.plans import warehouse
 from tidemark.session import new_run_dir
 from tidemark.sources import topic
-from tidemark.sources.tables import SCHEMAS, read_table, stream_table
+from tidemark.sources.tables import SCHEMAS, read_envelopes, read_table, stream_table
 from tidemark.streaming import bronze_stream, drill, enrich, metrics_stream, state_stream
 from tidemark.spec import BY_TABLE
 
@@ -25,7 +25,7 @@ DEFAULT_AS_OF_MS = 1_773_532_800_000
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cdc_events")
+    return read_envelopes(spark, data_dir)
 
 
 # ---------------------------------------------------------------- Bronze
