@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from tests.envelopes import event, frame, image
 from tidemark.operators import rules, timeline
 from tidemark.operators.asof import as_of
@@ -22,10 +23,11 @@ def _made_up_timeline(n=3000, keys=5, seed=7):
     return rows
 
 
-def test_previous_in_key_matches_brute_force(spark):
+@pytest.mark.parametrize("max_rows", [10, 2_000_000])
+def test_previous_in_key_matches_brute_force(spark, max_rows):
     rows = _made_up_timeline()
     df = spark.createDataFrame(rows, "k int, ts long, seq long, v int")
-    got = previous_in_key(df, ["k"], ["ts", "seq"], "v", "ts", width_ms=1000)
+    got = previous_in_key(df, ["k"], ["ts", "seq"], "v", "ts", width_ms=1000, max_rows=max_rows)
     got = {(r["seq"]): (r["prev"], r["has_prev"]) for r in got.collect()}
     expected = {}
     by_key = {}
@@ -36,11 +38,12 @@ def test_previous_in_key_matches_brute_force(spark):
     assert got == expected
 
 
-def test_last_known_matches_brute_force(spark):
+@pytest.mark.parametrize("max_rows", [7, 2_000_000])
+def test_last_known_matches_brute_force(spark, max_rows):
     rows = _made_up_timeline(seed=11)
     df = spark.createDataFrame(rows, "k int, ts long, seq long, v int")
     got = {r["seq"]: r["known"] for r in
-           last_known(df, ["k"], ["ts", "seq"], "v", "ts", width_ms=700).collect()}
+           last_known(df, ["k"], ["ts", "seq"], "v", "ts", width_ms=700, max_rows=max_rows).collect()}
     expected, last = {}, {}
     for k, ts, seq, v in sorted(rows, key=lambda r: (r[1], r[2])):
         if v is not None:

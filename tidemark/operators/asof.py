@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import last_known
+from tidemark.session import work_root
 
 
 def as_of(rows: DataFrame, key: str, time_col: str, dim_history: DataFrame,
@@ -42,12 +43,18 @@ def as_of(rows: DataFrame, key: str, time_col: str, dim_history: DataFrame,
 def enrich_items(items: DataFrame, orders: DataFrame, users: DataFrame,
                  products: DataFrame) -> DataFrame:
     """Item versions enriched with the order, its user and the product as they stood at
-    the item's capture time (the wide-table columns, frozen at that time)."""
+    the item's capture time (the wide-table columns, frozen at that time).
+
+    Each lookup reads its input several times (counts, summaries, the join back), so the
+    result of each lookup is checkpointed before the next one reads it; otherwise the
+    chained plans would multiply."""
+    work_root(items.sparkSession)
     rows = items.select(F.col("id").alias("order_item_id"), "order_id", "product_id", "quantity",
                         "unit_price", "timestamp", "seq")
     rows = as_of(rows, "order_id", "timestamp", orders,
-                 {"user_id": "user_id", "total_amount": "order_total_amount", "status": "order_status"})
-    rows = as_of(rows, "user_id", "timestamp", users, {"full_name": "user_full_name"})
+                 {"user_id": "user_id", "total_amount": "order_total_amount",
+                  "status": "order_status"}).checkpoint()
+    rows = as_of(rows, "user_id", "timestamp", users, {"full_name": "user_full_name"}).checkpoint()
     rows = as_of(rows, "product_id", "timestamp", products,
                  {"name": "product_name", "category": "product_category", "brand": "product_brand"})
     return rows.select("order_item_id", "order_id", "user_id", "user_full_name", "product_id",
