@@ -185,15 +185,14 @@ def resent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Envelope rule failures; failing records go to a quarantine table, valid ones on."""
+    """Envelope rule failures, written with the failing records to a quarantine table;
+    valid records pass on (``audit.split_envelopes``) without being copied."""
     out = new_run_dir(spark, "validate_envelopes")
     events = _events(spark, data_dir)
-    violations = audit.envelope_violations(events)
-    violations.write.parquet(f"{out}/violations")
+    audit.envelope_violations(events).write.parquet(f"{out}/violations")
     written = spark.read.parquet(f"{out}/violations")
-    failing = written.select("partition", "seq").distinct()
-    events.join(failing, ["partition", "seq"], "left_semi").write.parquet(f"{out}/quarantine")
-    events.join(failing, ["partition", "seq"], "left_anti").write.parquet(f"{out}/valid")
+    _, quarantined = audit.split_envelopes(events, written)
+    quarantined.write.parquet(f"{out}/quarantine")
     return written
 
 
