@@ -30,7 +30,7 @@ def typed(c: Column, kind: str) -> Column:
 
 
 def compat_default(c: Column, kind: str) -> Column:
-    """Type default that the original warehouse puts in place of NULL (0 or '')."""
+    """Type default that the compatible layout puts in place of NULL (0 or '')."""
     return F.coalesce(c, F.lit(0) if kind == INT else F.lit(""))
 
 

@@ -7,7 +7,7 @@ and log position (``seq``). Two modes:
   ``before`` image, a primary-key change also retires the old id with a DELETE row,
   a record consumed twice (same topic partition and offset) counts once, money and row
   times are typed and NULL stays NULL.
-* ``compat`` rebuilds the original warehouse's table exactly: values come from ``after``
+* ``compat`` builds the compatible after-only layout exactly: values come from ``after``
   only, NULL becomes 0 or '', deletes land as a phantom id 0 and repeats are kept.
 
 All of it is narrow work (filter, project, one ``explode``) except the optional removal

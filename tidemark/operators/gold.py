@@ -90,7 +90,7 @@ def sales_obt_from_states(states: dict[str, DataFrame]) -> DataFrame:
 
 
 def sales_obt_compat(events: DataFrame) -> DataFrame:
-    """The original wide table: phantom id 0, surviving deletes and type defaults.
+    """The compatible wide table: phantom id 0, surviving deletes and type defaults.
 
     State rows come from ``after`` only and keep whatever operation was latest. After each
     join, unmatched columns become 0 or '' before the next join reads them, so an item

@@ -35,7 +35,7 @@ def current_state(events: DataFrame, spec: TableSpec, mode: str = CLEAN,
 
     clean: id as BIGINT, deleted ids removed (or flagged with ``deleted`` when
     ``keep_deleted``). compat: every id's latest row whatever its operation, ids as INT,
-    money as text, as the original views return it.
+    money as text, as the compatible layout keeps it.
     """
     cols = tuple(columns if columns is not None else spec.current)
     hist = history(events, spec, mode, dedup=False, columns=("id",) + cols)

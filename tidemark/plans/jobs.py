@@ -51,7 +51,7 @@ def order_items_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_items_history_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order item history exactly as the original warehouse builds it (parity checks)."""
+    """Order item history in the compatible after-only layout, deletes and repeats included."""
     return bronze.order_items_history(_events(spark, data_dir), COMPAT)
 
 
@@ -112,7 +112,7 @@ def sales_obt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_obt_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original wide table, phantom row and type defaults included."""
+    """The wide table in the compatible layout, phantom row and type defaults included."""
     return gold.sales_obt_compat(_events(spark, data_dir))
 
 
@@ -152,7 +152,7 @@ def approx_distinct_orders_by_category(spark: SparkSession, data_dir: str) -> Da
 
 
 def sales_by_category_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-category metrics as the original dashboard computes them."""
+    """Per-category metrics over the compatible wide table (money as text, float revenue)."""
     return metrics.sales_by_category_compat(gold.sales_obt_compat(_events(spark, data_dir)))
 
 
