@@ -402,7 +402,7 @@ def create_orders_from_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouse plans and streams
 
-def _topic_segments(spark: SparkSession, data_dir: str, out: str, segments: int = 8) -> str:
+def _topic_segments(spark: SparkSession, data_dir: str, out: str, segments: int = 4) -> str:
     """Lays the retained topic out as ordered segment files (one folder per topic
     partition), the file form of the topic that streams read segment by segment."""
     path = f"{out}/topic"
@@ -412,7 +412,7 @@ def _topic_segments(spark: SparkSession, data_dir: str, out: str, segments: int
 
 def _segment_stream(spark: SparkSession, path: str):
     def open_stream():
-        return (spark.readStream.schema(SCHEMAS["topic_records"]).option("maxFilesPerTrigger", "1")
+        return (spark.readStream.schema(SCHEMAS["topic_records"]).option("maxFilesPerTrigger", "2")
                 .parquet(path))
     return open_stream
 
