@@ -100,3 +100,35 @@ def test_price_change_log_skips_stock_only_changes(spark):
             for r in timeline.price_change_log(products_history(log)).orderBy("seq").collect()]
     from decimal import Decimal as D
     assert rows == [(3, D("1.00"), None), (4, None, D("2.00"))]
+
+
+def _walk(edges):
+    """Brute force: follow each old key's edges; stop at a key without an edge or before
+    revisiting a key."""
+    out = {}
+    for start in edges:
+        seen, cur, hops = {start}, edges[start], 1
+        while True:
+            nxt = edges.get(cur)
+            if nxt is None:
+                out[start] = (cur, hops)
+                break
+            if nxt in seen or nxt == cur:
+                out[start] = (None, hops)
+                break
+            seen.add(cur)
+            cur, hops = nxt, hops + 1
+    return out
+
+
+def test_key_change_chains_on_random_graphs(spark):
+    rnd = random.Random(21)
+    edges = {}
+    for old in rnd.sample(range(1, 120), 90):
+        new = rnd.randrange(1, 160)
+        if new != old:
+            edges[old] = new
+    log = frame(spark, [event(i, 10 * i, "orders", "UPDATE", image("orders", a), image("orders", b))
+                        for i, (a, b) in enumerate(edges.items())])
+    got = {r["old_id"]: (r["final_id"], r["hops"]) for r in timeline.resolve_id_changes(spark, log).collect()}
+    assert got == _walk(edges)

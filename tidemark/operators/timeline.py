@@ -52,37 +52,86 @@ def key_change_edges(events: DataFrame, specs=SHOP) -> DataFrame:
     return latest_by_key(edges, ["table_name", "old_id"], ["timestamp", "seq"], ["new_id"])
 
 
-def resolve_id_changes(spark: SparkSession, events: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _jump(state: DataFrame) -> DataFrame:
+    """One pointer-doubling round: every unfinished node jumps to where its target's
+    jump ends, adding the target's steps and the minimum id seen on the way."""
+    look = state.select(F.col("table_name").alias("_t"), F.col("x").alias("_y"),
+                        F.col("j").alias("_j2"), F.col("steps").alias("_s2"),
+                        F.col("done").alias("_d2"), F.col("m").alias("_m2"))
+    joined = state.join(look, (state["table_name"] == look["_t"]) & (state["j"] == look["_y"]), "left")
+    live = ~F.col("done")
+    return joined.select(
+        "table_name", "x",
+        F.when(live, F.col("_j2")).otherwise(F.col("j")).alias("j"),
+        F.when(live, F.col("steps") + F.col("_s2")).otherwise(F.col("steps")).alias("steps"),
+        F.when(live, F.col("_d2")).otherwise(F.col("done")).alias("done"),
+        F.when(live, F.least("m", "_m2")).otherwise(F.col("m")).alias("m"))
+
+
+def _double_until(state: DataFrame, finished, max_rounds: int = 64) -> DataFrame:
+    for _ in range(max_rounds):
+        state = _jump(state).checkpoint()
+        if state.where(~finished).isEmpty():
+            break
+    return state
+
+
+def resolve_id_changes(spark: SparkSession, events: DataFrame) -> DataFrame:
     """Follow chains of key changes to the key each old key finally carries.
 
-    Each round joins the still-open paths with the edges once (equi-join on table and id);
-    a path closes when its current id has no outgoing edge (final id found) or its next
-    id was already visited (a cycle: final id NULL, hops = edges before the repeat).
-    Lineage is cut with ``checkpoint()`` each round, so long chains do not grow the plan.
+    Each key has at most one outgoing edge, so the edges form a functional graph and
+    pointer doubling resolves every chain in log2(longest chain) rounds of one self-join
+    each, lineage cut by ``checkpoint()`` per round:
+
+    1. every node jumps 1, 2, 4, ... steps until it reaches a key without an edge (final
+       key and hops found) or has taken at least as many steps as there are keys, which
+       only a path that runs into a cycle can do; such a node then sits on its cycle;
+    2. the cycle nodes are exactly the nodes those paths stop on; a cycle's label is the
+       smallest id on it (the minimum carried along the jumps) and its length the number
+       of its nodes;
+    3. a second doubling counts the steps from each node to its cycle. A path that returns
+       to a visited key has no final key and hops = steps to the cycle + cycle length - 1,
+       the edges followed before the repeat.
     """
     work_root(spark)
-    edges = key_change_edges(events).checkpoint()
-    e = edges.select(F.col("table_name").alias("_table"), F.col("old_id").alias("_from"),
-                     F.col("new_id").alias("_to"))
-    paths = edges.select("table_name", "old_id", F.col("new_id").alias("cur"),
-                         F.lit(1).alias("hops"), F.array("old_id").alias("seen"))
-    done = None
-    for _ in range(max_rounds):
-        step = paths.join(e, (paths["table_name"] == e["_table"]) & (paths["cur"] == e["_from"]),
-                          "left").drop("_table", "_from")
-        ended = step.where(F.col("_to").isNull()).select(
-            "table_name", "old_id", F.col("cur").alias("final_id"), "hops")
-        looped = step.where(F.col("_to").isNotNull() & (
-            F.array_contains("seen", F.col("_to")) | (F.col("_to") == F.col("cur")))).select(
-            "table_name", "old_id", F.lit(None).cast("int").alias("final_id"), "hops")
-        closed = ended.unionByName(looped).checkpoint()
-        done = closed if done is None else done.unionByName(closed)
-        paths = (step.where(F.col("_to").isNotNull() & ~F.array_contains("seen", F.col("_to"))
-                            & (F.col("_to") != F.col("cur")))
-                     .select("table_name", "old_id", F.col("_to").alias("cur"),
-                             (F.col("hops") + 1).alias("hops"),
-                             F.concat("seen", F.array("cur")).alias("seen"))
-                     .checkpoint())
-        if paths.isEmpty():
-            break
-    return done.select("table_name", "old_id", "final_id", F.col("hops").cast("int").alias("hops"))
+    edges = key_change_edges(events).select(
+        "table_name", F.col("old_id").alias("x"), F.col("new_id").alias("nxt")).checkpoint()
+    sources = edges.select("table_name", "x")
+    ends = (edges.select("table_name", F.col("nxt").alias("x")).distinct()
+            .join(sources, ["table_name", "x"], "left_anti"))
+    edge_state = (edges.join(ends.withColumn("_end", F.lit(True)).withColumnRenamed("x", "nxt"),
+                             ["table_name", "nxt"], "left")
+                  .select("table_name", "x", F.col("nxt").alias("j"), F.lit(1).cast("long").alias("steps"),
+                          F.coalesce("_end", F.lit(False)).alias("done"), F.col("x").alias("m")))
+    end_state = ends.select("table_name", "x", F.col("x").alias("j"), F.lit(0).cast("long").alias("steps"),
+                            F.lit(True).alias("done"), F.col("x").alias("m"))
+    nodes = edge_state.unionByName(end_state).checkpoint()
+    n_nodes = nodes.count()
+    state = _double_until(nodes, F.col("done") | (F.col("steps") >= F.lit(n_nodes)))
+
+    resolved = state.where(F.col("done")).join(sources, ["table_name", "x"], "left_semi").select(
+        "table_name", F.col("x").alias("old_id"), F.col("j").alias("final_id"), "steps")
+    looping = state.where(~F.col("done"))
+    cycle = looping.select("table_name", F.col("j").alias("x")).distinct()
+    labels = cycle.join(state.select("table_name", "x", F.col("m").alias("label")), ["table_name", "x"])
+    lengths = labels.groupBy("table_name", "label").agg(F.count(F.lit(1)).alias("cycle_len"))
+    on_cycle = labels.select("table_name", "x", F.lit(True).alias("_c"))
+    to_cycle = (edges.join(looping.select("table_name", "x"), ["table_name", "x"], "left_semi")
+                .join(on_cycle, ["table_name", "x"], "left")
+                .join(on_cycle.withColumnRenamed("x", "nxt").withColumnRenamed("_c", "_nc"),
+                      ["table_name", "nxt"], "left")
+                .select("table_name", "x",
+                        F.when(F.col("_c"), F.col("x")).otherwise(F.col("nxt")).alias("j"),
+                        F.when(F.col("_c"), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("steps"),
+                        (F.col("_c").isNotNull() | F.col("_nc").isNotNull()).alias("done"),
+                        F.col("x").alias("m"))).checkpoint()
+    tails = _double_until(to_cycle, F.col("done"))
+    entry = looping.select("table_name", "x", F.col("j").alias("_on"))
+    cyclic = (tails.select("table_name", "x", F.col("steps").alias("tail"))
+              .join(entry, ["table_name", "x"])
+              .join(labels.select("table_name", F.col("x").alias("_on"), "label"), ["table_name", "_on"])
+              .join(lengths, ["table_name", "label"])
+              .select("table_name", F.col("x").alias("old_id"), F.lit(None).cast("int").alias("final_id"),
+                      (F.col("tail") + F.col("cycle_len") - 1).alias("steps")))
+    return resolved.unionByName(cyclic).select(
+        "table_name", "old_id", "final_id", F.col("steps").cast("int").alias("hops"))
