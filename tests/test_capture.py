@@ -94,3 +94,12 @@ def test_metadata_lookup_without_broadcast_gives_the_same_envelopes(messages, mo
     monkeypatch.setattr(capture, "MAX_BROADCAST_VERSIONS", 0)
     assert sorted(capture.capture_changes(messages).collect()) == expected
     assert {r["seq"] for r in capture.capture_rejects(messages).collect()} == {1, 8, 12}
+
+
+def test_trigger_stamps_the_envelope_of_updates_only(messages):
+    from pyspark.sql import functions as F
+    env = capture.capture_changes(messages)
+    stamped = capture.stamp_updated_at(env, F.lit("2026-03-29 00:00:00").cast("timestamp_ntz"))
+    got = {r["seq"]: r["after"]["user"]["updated_at"] for r in stamped.where("after.user IS NOT NULL").collect()}
+    assert got[5] == "2026-03-29 00:00:00.000"
+    assert got[4] == "" and got[7] == ""

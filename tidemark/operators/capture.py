@@ -44,7 +44,8 @@ def changes_with_metadata(feed: DataFrame) -> DataFrame:
     both NULL when the relation was never described before the change."""
     changes = keep_row_changes(feed).drop("table_name", "columns")
     versions = relation_versions(feed)
-    if versions.count() <= MAX_BROADCAST_VERSIONS:
+    # one version per RELATION message: count those rows, a filtered scan of one column
+    if feed.where(F.col("kind") == "RELATION").count() <= MAX_BROADCAST_VERSIONS:
         v = versions.select(F.col("relation_id").alias("_rid"), "table_name", "columns",
                             "valid_from_seq", "valid_to_seq")
         cond = ((changes["relation_id"] == v["_rid"]) & (changes["seq"] > v["valid_from_seq"])
@@ -170,14 +171,16 @@ def touch_updated_at(envelopes: DataFrame, now: Column) -> DataFrame:
 
 
 def stamp_updated_at(envelopes: DataFrame, now: Column) -> DataFrame:
-    """Envelopes with the trigger applied to ``after.<branch>.updated_at``."""
-    out = envelopes
+    """Envelopes with the trigger applied to ``after.<branch>.updated_at`` (one projection
+    with one case per stamped table, so the image expression is not nested per table)."""
+    stamp = F.date_format(now, "yyyy-MM-dd HH:mm:ss.SSS")
+    after = F.col("after")
+    stamped = None
     for s in SHOP:
         if s.table not in TRIGGERED_TABLES:
             continue
         hit = (F.col("operation") == "UPDATE") & (F.col("table_name") == s.table) \
-            & F.col("after")[s.branch].isNotNull()
-        stamped = F.col("after")[s.branch].withField("updated_at", F.date_format(now, "yyyy-MM-dd HH:mm:ss.SSS"))
-        out = out.withColumn("after", F.when(hit, F.col("after").withField(s.branch, stamped))
-                             .otherwise(F.col("after")))
-    return out
+            & after[s.branch].isNotNull()
+        value = after.withField(f"{s.branch}.updated_at", stamp)
+        stamped = F.when(hit, value) if stamped is None else stamped.when(hit, value)
+    return envelopes.withColumn("after", stamped.otherwise(after))
