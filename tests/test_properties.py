@@ -86,3 +86,48 @@ def test_clean_state_is_a_replay_of_the_log(spark, rows, rnd: random.Random):
     rnd.shuffle(mixed)
     got = {r["id"]: (r["email"], r["full_name"]) for r in silver.current_users(frame(spark, mixed)).collect()}
     assert got == _replay(rows)
+
+
+@st.composite
+def shop_logs(draw):
+    """Random interleavings of order, product and item changes (made-up rows)."""
+    n = draw(st.integers(min_value=1, max_value=30))
+    rows = []
+    for seq in range(n):
+        table = draw(st.sampled_from(["orders", "products", "order_items"]))
+        key = draw(st.integers(min_value=1, max_value=4))
+        op = draw(st.sampled_from(["INSERT", "UPDATE", "DELETE"]))
+        ts = draw(st.integers(min_value=0, max_value=6))
+        if table == "orders":
+            img = image("orders", key, draw(st.integers(1, 3)), "1.00", draw(st.sampled_from(["PENDING", "SHIPPED"])))
+        elif table == "products":
+            img = image("products", key, "p", draw(st.sampled_from(["A", "B", None])), "b", "2.00", 1)
+        else:
+            img = image("order_items", key, draw(st.integers(1, 4)), draw(st.integers(1, 4)),
+                        draw(st.integers(1, 3)), "3.00")
+        rows.append(event(seq, ts, table, op, before=img if op != "INSERT" else None,
+                          after=img if op != "DELETE" else None, partition=seq % 2))
+    return rows
+
+
+@given(shop_logs(), st.randoms(use_true_random=False))
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+def test_gold_has_one_row_per_current_item(spark, rows, rnd: random.Random):
+    from tidemark.operators import gold
+    mixed = rows + rnd.sample(rows, k=len(rows) // 3)
+    rnd.shuffle(mixed)
+    live_items = {k for k, (_, v) in _replay_table(rows, "order_items").items()}
+    got = [r["order_item_id"] for r in gold.sales_obt(frame(spark, mixed)).collect()]
+    assert sorted(got) == sorted(live_items)
+
+
+def _replay_table(rows, table):
+    branch = {"orders": "order", "products": "product", "order_items": "order_item"}[table]
+    state = {}
+    for r in sorted((r for r in rows if r["table_name"] == table), key=lambda r: (r["timestamp"], r["seq"])):
+        img = (r["before"] if r["operation"] == "DELETE" else r["after"])[branch]
+        if r["operation"] == "DELETE":
+            state.pop(img["id"], None)
+        else:
+            state[img["id"]] = (r["seq"], img)
+    return state
