@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,38 +44,37 @@ def change_rate_per_minute(spark: SparkSession, events: DataFrame, root: str,
 SILVER_COLUMNS = gold.GOLD_COLUMNS
 
 
-def _state_version(spark: SparkSession, root: str, table: str, below: int) -> DataFrame | None:
-    """The newest completed state version of a table older than ``below``."""
-    top = last_marker(spark, root, "silver", below)
-    return None if top is None else spark.read.parquet(f"{root}/silver/{table}/v={top}")
-
-
 def fold_batch(spark: SparkSession, events: DataFrame, root: str, batch_id: int) -> DataFrame:
     """Appends one micro-batch to Bronze, folds it into stored Silver state (tombstones
     kept) and returns the per-category metrics over the new state.
 
     State version N is built from the newest version before N plus batch N, so a
-    retried batch rebuilds the same version.
+    retried batch rebuilds the same version. The four tables are independent until the
+    wide table joins them, so their history and state writes run as concurrent jobs.
     """
     events = events.persist()
+    prev = last_marker(spark, root, "silver", batch_id)
+
+    def fold(spec) -> DataFrame:
+        hist = history(events, spec)
+        write_history(hist, f"{root}/bronze", spec.table, batch_id)
+        cols = SILVER_COLUMNS[spec.table]
+        rows = hist.select(F.col("id").cast("bigint").alias("id"), *cols, "operation", "timestamp", "seq")
+        if prev is not None:
+            rows = rows.unionByName(spark.read.parquet(f"{root}/silver/{spec.table}/v={prev}")
+                                    .select(*rows.columns))
+        state = latest_by_key(rows, ["id"], ["timestamp", "seq"],
+                              list(cols) + ["operation", "timestamp", "seq"])
+        path = f"{root}/silver/{spec.table}/v={batch_id}"
+        state.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
     try:
-        states = {}
-        for spec in SHOP:
-            hist = history(events, spec)
-            write_history(hist, f"{root}/bronze", spec.table, batch_id)
-            cols = SILVER_COLUMNS[spec.table]
-            rows = hist.select(F.col("id").cast("bigint").alias("id"), *cols, "operation", "timestamp", "seq")
-            prev = _state_version(spark, root, spec.table, batch_id)
-            if prev is not None:
-                rows = rows.unionByName(prev.select(*rows.columns))
-            state = latest_by_key(rows, ["id"], ["timestamp", "seq"],
-                                  list(cols) + ["operation", "timestamp", "seq"])
-            path = f"{root}/silver/{spec.table}/v={batch_id}"
-            state.write.mode("overwrite").parquet(path)
-            states[spec.table] = spark.read.parquet(path)
+        with ThreadPoolExecutor(max_workers=len(SHOP)) as pool:
+            futures = {spec.table: pool.submit(fold, spec) for spec in SHOP}
+            states = {t: f.result() for t, f in futures.items()}
         write_marker(spark, root, "silver", batch_id)
-        obt = gold.sales_obt_from_states(states)
-        return metrics.sales_by_category(obt)
+        return metrics.sales_by_category(gold.sales_obt_from_states(states))
     finally:
         events.unpersist()
 
