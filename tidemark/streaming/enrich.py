@@ -3,6 +3,8 @@ at the item's capture time, appended once and never rewritten."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,10 @@ def stream_enrich(spark: SparkSession, events: DataFrame, root: str, checkpoint:
     def land(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for spec in SHOP:
-                write_history(history(batch, spec), f"{root}/bronze", spec.table, batch_id)
+            with ThreadPoolExecutor(max_workers=len(SHOP)) as pool:
+                for done in [pool.submit(write_history, history(batch, spec), f"{root}/bronze",
+                                         spec.table, batch_id) for spec in SHOP]:
+                    done.result()
             items = (history(batch, BY_TABLE["order_items"])
                      .where(F.col("operation").isin("INSERT", "UPDATE")))
             dims = {t: read_history(spark, f"{root}/bronze", t) for t in ("orders", "users", "products")}
