@@ -16,7 +16,7 @@ def _keys(df):
 
 def _batch_bronze(spark, data_dir):
     envelopes = codec.decode_topic(read_table(spark, data_dir, "topic_records"))
-    return bronze.history_keys(envelopes).dropDuplicates(["table_name", "id", "seq"])
+    return bronze.history_keys(envelopes)
 
 
 def test_stream_bronze_equals_batch_decode(spark, sf001):

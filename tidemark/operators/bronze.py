@@ -32,11 +32,15 @@ def drop_repeated_deliveries(events: DataFrame) -> DataFrame:
 
 
 def history(events: DataFrame, spec: TableSpec, mode: str = CLEAN,
-            dedup: bool = True, columns: tuple[str, ...] | None = None) -> DataFrame:
+            dedup: bool = True, columns: tuple[str, ...] | None = None,
+            with_partition: bool = False) -> DataFrame:
     """History rows of one table from consumed envelopes.
 
     ``columns`` narrows the payload (for callers that need only a few columns, so the
-    scan reads only those leaves of the nested images).
+    scan reads only those leaves of the nested images). ``with_partition`` keeps the topic
+    partition, which together with ``seq`` identifies a record in storage. Repeated
+    deliveries are dropped after the row versions are cut out of the images, so the shuffle
+    carries only the columns asked for.
     """
     cols = tuple(columns or spec.history)
     if "id" not in cols:
@@ -47,8 +51,6 @@ def history(events: DataFrame, spec: TableSpec, mode: str = CLEAN,
         return rows.select(
             *[compat_default(after[c], spec.kinds[c]).alias(c) for c in cols],
             "operation", "timestamp", "seq")
-    if dedup and "partition" in events.columns:
-        rows = drop_repeated_deliveries(rows)
     kinds = spec.kinds
     before = image(spec, "before")
     after = image(spec, "after")
@@ -59,10 +61,15 @@ def history(events: DataFrame, spec: TableSpec, mode: str = CLEAN,
     # An UPDATE that changes the primary key also retires the old key.
     key_moved = (F.col("operation") == "UPDATE") & (before["id"] != after["id"])
     versions = F.array(current, F.when(key_moved, retired))
-    return (rows.select(F.explode(versions).alias("v"), "timestamp", "seq")
+    source = ["partition"] if "partition" in events.columns else []
+    rows = rows.select(versions.alias("versions"), "timestamp", "seq", *source)
+    if dedup and source:
+        rows = drop_repeated_deliveries(rows)
+    return (rows.select(F.explode("versions").alias("v"), "timestamp", "seq", *source)
                 .where(F.col("v").isNotNull())
                 .select(*[F.col("v")[c].alias(c) for c in cols],
-                        F.col("v")["operation"].alias("operation"), "timestamp", "seq"))
+                        F.col("v")["operation"].alias("operation"), "timestamp", "seq",
+                        *(source if with_partition else [])))
 
 
 def users_history(events: DataFrame, mode: str = CLEAN) -> DataFrame:
@@ -90,8 +97,7 @@ def history_keys(events: DataFrame, specs=SHOP) -> DataFrame:
     retired key), whatever its table, so the histories need not be unioned.
     """
     known = F.col("table_name").isin([s.table for s in specs])
-    rows = drop_repeated_deliveries(events.where(known)) if "partition" in events.columns \
-        else events.where(known)
+    rows = events.where(known)
     cur_id = F.lit(None).cast("int")
     before_id = F.lit(None).cast("int")
     after_id = F.lit(None).cast("int")
@@ -104,7 +110,11 @@ def history_keys(events: DataFrame, specs=SHOP) -> DataFrame:
     versions = F.array(F.struct(cur_id.alias("id"), F.col("operation").alias("operation")),
                        F.when(key_moved, F.struct(before_id.alias("id"),
                                                   F.lit("DELETE").alias("operation"))))
-    return (rows.select("table_name", F.explode(versions).alias("v"), "timestamp", "seq")
+    source = ["partition"] if "partition" in events.columns else []
+    rows = rows.select("table_name", versions.alias("versions"), "timestamp", "seq", *source)
+    if source:
+        rows = drop_repeated_deliveries(rows)
+    return (rows.select("table_name", F.explode("versions").alias("v"), "timestamp", "seq")
                 .where(F.col("v").isNotNull())
                 .select("table_name", F.col("v")["id"].alias("id"),
                         F.col("v")["operation"].alias("operation"), "timestamp", "seq"))

@@ -282,13 +282,10 @@ def decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return codec.decode_topic(read_table(spark, data_dir, "topic_records"))
 
 
-def broken_messages(spark: SparkSession, data_dir: str, max_broken: int | None = None) -> DataFrame:
-    """Topic records whose value is not a valid CDCEvent; with ``max_broken`` set, the
-    run fails when more records than that are broken."""
-    broken = codec.broken_messages(read_table(spark, data_dir, "topic_records"))
-    if max_broken is not None:
-        codec.enforce_broken_limit(broken.count(), max_broken)
-    return broken
+def broken_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records whose value is not a valid CDCEvent. The tolerance for them is enforced
+    where records are stored (``warehouse.ingest_records``)."""
+    return codec.broken_messages(read_table(spark, data_dir, "topic_records"))
 
 
 # ---------------------------------------------------------------- capture
@@ -402,11 +399,12 @@ def create_orders_from_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouse plans and streams
 
-def _topic_segments(spark: SparkSession, data_dir: str, out: str, segments: int = 4) -> str:
+def _topic_segments(spark: SparkSession, data_dir: str, out: str, records_each: int = 100_000) -> str:
     """Lays the retained topic out as ordered segment files (one folder per topic
     partition), the file form of the topic that streams read segment by segment."""
     path = f"{out}/topic"
-    topic.write_segments(read_table(spark, data_dir, "topic_records"), path, "offset", segments)
+    records = read_table(spark, data_dir, "topic_records")
+    topic.write_segments(records, path, "offset", max(4, records.count() // records_each))
     return path
 
 

@@ -53,19 +53,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one input table.
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Streaming read of one input table, a single file or a folder of part files.
 
-    A file stream watches a folder, so the table is selected with a name filter; any
-    later file of the same name pattern (for example a new export) is picked up as new
-    input by the same query.
+    A file stream takes folders only, so the path is written as a pattern that matches the
+    table alone. Part files that arrive later are new input of the same query. A micro-batch
+    reads at most ``max_files_per_trigger`` files.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 
 
 def read_changes(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:

@@ -23,7 +23,7 @@ def stream_enrich(spark: SparkSession, events: DataFrame, root: str, checkpoint:
         batch = batch.persist()
         try:
             with ThreadPoolExecutor(max_workers=len(SHOP)) as pool:
-                for done in [pool.submit(write_history, history(batch, spec), f"{root}/bronze",
+                for done in [pool.submit(write_history, history(batch, spec, with_partition=True), f"{root}/bronze",
                                          spec.table, batch_id) for spec in SHOP]:
                     done.result()
             items = (history(batch, BY_TABLE["order_items"])

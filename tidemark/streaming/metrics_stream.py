@@ -56,7 +56,7 @@ def fold_batch(spark: SparkSession, events: DataFrame, root: str, batch_id: int)
     prev = last_marker(spark, root, "silver", batch_id)
 
     def fold(spec) -> DataFrame:
-        hist = history(events, spec)
+        hist = history(events, spec, with_partition=True)
         write_history(hist, f"{root}/bronze", spec.table, batch_id)
         cols = SILVER_COLUMNS[spec.table]
         rows = hist.select(F.col("id").cast("bigint").alias("id"), *cols, "operation", "timestamp", "seq")
@@ -89,6 +89,6 @@ def stream_sales_by_category(spark: SparkSession, events: DataFrame, root: str,
 
     run_available(events.writeStream.foreachBatch(refresh), checkpoint)
     stored = spark.read.parquet(f"{root}/metrics")
-    newest = stored.agg(F.max("batch_id")).first()[0]
-    return stored.where(F.col("batch_id") == newest).drop("batch_id", "batch")
+    newest = last_marker(spark, root, "silver")  # its metrics may be empty
+    return stored.where(F.col("batch") == newest).drop("batch_id", "batch")
 
