@@ -271,7 +271,9 @@ def score(docs: DataFrame, training: DataFrame, text_col: str = "text", prior: f
                 before = np.concatenate(([0], counts[:-1]))
                 before[firsts] = ends  # as many texts begin as end
                 alone = (counts + 0.1) / (total + 0.1 * (different + 1))
-                pairs = trie.pair_counts(context, tokens, shards)
+                # each different pair is looked up once, in order, whatever its number in the lot
+                _, one, of_pair = np.unique(context * _U(0x9E3779B97F4A7C15) + tokens, return_index=True, return_inverse=True)
+                pairs = trie.pair_counts(context[one], tokens[one], shards)[of_pair]
                 both = (pairs + prior * alone) / (before + prior)
                 add = lambda x: np.add.reduceat(x, firsts)
                 out.append(pd.DataFrame({"n_tokens": add(np.ones(len(tokens), dtype=np.int64)), "n_known": add((counts > 0).astype(np.int64)),
