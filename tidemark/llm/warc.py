@@ -47,7 +47,10 @@ def plan_records(pages: DataFrame) -> DataFrame:
 def build_dictionary(pages: DataFrame, samples: int = 400, sample_bytes: int = 16_384, size: int = 65_536) -> bytes:
     """A dictionary trained on at most ``samples`` pages, chosen by a hash of the id; each lends
     up to ``sample_bytes`` characters. Empty if there is too little to learn from."""
-    rows = (pages.where(F.length("html") > 0).orderBy(F.xxhash64("page_id"), "page_id").limit(samples)
+    # only ids are ranked: every task would send its candidates' whole pages otherwise
+    chosen = (pages.where(F.length("html") > 0).select("page_id").distinct()
+              .orderBy(F.xxhash64("page_id"), "page_id").limit(samples))
+    rows = (pages.join(F.broadcast(chosen), "page_id")
             .select(F.substring("html", 1, sample_bytes).alias("html")).collect())
     texts = [r["html"].encode("utf-8", "replace") for r in rows]
     try:
