@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import numbered, read_corpus, saved
+from tidemark.llm.rows import numbered, read_corpus
 
 ARTICLE, PLAIN, CHROME = 0, 1, 2
 
@@ -171,7 +171,6 @@ def extract(pages: DataFrame) -> DataFrame:
 
     placed = numbered(pages.where(url != "").select("page_id", F.lower(host).alias("host"), path.alias("path"),
                                                     hashes("html").alias("lines")), "host", "path", "page_id")
-    placed = saved(placed)
     beside = [placed.select((F.col("position") + step).alias("position"), "host",
                             F.struct("path", "lines").alias(name)) for step, name in ((1, "before"), (-1, "after"))]
     near = (placed.join(beside[0], ["position", "host"], "left").join(beside[1], ["position", "host"], "left")
