@@ -128,7 +128,9 @@ def common_lines(a: Sequence[int], b: Sequence[int]) -> set[int]:
 
 
 def line_hashes(lines: Sequence[tuple[int, str]]) -> list[int]:
-    return [xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63) for _, text in lines]
+    """Four bytes for each line: two pages of a thousand lines each mistake one line for another
+    once in four thousand pairs."""
+    return [xxhash.xxh32_intdigest(text.encode("utf-8", "replace")) - (1 << 31) for _, text in lines]
 
 
 def _shared_path(a: str, b: str) -> int:
@@ -165,7 +167,7 @@ def extract(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)
     path = F.regexp_extract(url, r"^(?:(?:[a-zA-Z][\w+.-]*:)?//[^/?#]*)?([^?#]*)", 1)
 
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<int>")
     def hashes(htmls: pd.Series) -> pd.Series:
         return pd.Series([line_hashes(page_lines(h)) for h in htmls], dtype=object)
 
