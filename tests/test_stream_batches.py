@@ -8,10 +8,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import as_bag, duckdb_rows
+from tests.envelopes import event, frame, image
 from tidemark.operators import gold, metrics, silver
+from tidemark.plans import reference_sql as R
 from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.spec import BY_TABLE
-from tidemark.streaming import metrics_stream, state_stream
+from tidemark.streaming import enrich, metrics_stream, state_stream
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +61,37 @@ def test_change_rate_over_many_batches(spark, split_log):
                 .groupBy(metrics_stream.minute_of(F.col("timestamp")).alias("minute"), "table_name")
                 .agg(F.count(F.lit(1)).alias("changes")))
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_order_counts_over_many_batches(spark, split_log):
+    folder, events = split_log
+    out = tempfile.mkdtemp(prefix="tidemark-counts-")
+    got = state_stream.stream_order_status_counts(spark, _stream(spark, folder), out, f"{out}/cp")
+    expected = silver.current_orders(events).groupBy("status").count()
+    assert as_bag(got.collect()) == as_bag(expected.collect())
+    assert spark.read.parquet(f"{out}/counts").select("v").distinct().count() > 1
+
+
+def test_items_are_enriched_once_over_many_batches(spark, split_log, sf001):
+    folder, _ = split_log
+    out = tempfile.mkdtemp(prefix="tidemark-enrich-")
+    got = enrich.stream_enrich(spark, _stream(spark, folder), out, f"{out}/cp")
+    assert as_bag(got.collect()) == as_bag(duckdb_rows(sf001, R.ENRICH_ITEMS_ON_ARRIVAL_SQL))
+
+
+def test_enriched_rows_stay_as_written(spark, tmp_path):
+    """A later run adds only new items, even if old ones and older product versions arrive again."""
+    def product(seq, ts, name):
+        return event(seq, ts, "products", "UPDATE", image("products", 3, "old"), image("products", 3, name))
+
+    def item(seq, ts, row_id):
+        return event(seq, ts, "order_items", "INSERT", None, image("order_items", row_id, 1, 3, 2, "5.00"))
+
+    runs = [([product(1, 10, "Lamp"), item(2, 20, 7), item(2, 20, 7)], [(7, "Lamp")]),
+            ([item(2, 20, 7), product(3, 15, "Late lamp"), item(4, 30, 8)], [(7, "Lamp"), (8, "Late lamp")]),
+            ([], [(7, "Lamp"), (8, "Late lamp")])]
+    for number, (events, expected) in enumerate(runs):
+        if events:
+            frame(spark, events).coalesce(1).write.parquet(f"{tmp_path}/in/f{number}")
+        got = enrich.stream_enrich(spark, _stream(spark, f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/cp")
+        assert sorted((r.order_item_id, r.product_name) for r in got.collect()) == expected

@@ -43,14 +43,16 @@ def as_of(rows: DataFrame, key: str, time_col: str, dim_history: DataFrame,
 def enrich_items(items: DataFrame, orders: DataFrame, users: DataFrame,
                  products: DataFrame) -> DataFrame:
     """Item versions enriched with the order, its user and the product as they stood at
-    the item's capture time (the wide-table columns, frozen at that time).
+    the item's capture time (the wide-table columns, frozen at that time). A ``partition``
+    column is passed on.
 
     Each lookup reads its input several times (counts, summaries, the join back), so the
     result of each lookup is checkpointed before the next one reads it; otherwise the
     chained plans would multiply."""
     work_root(items.sparkSession)
+    source = [c for c in items.columns if c == "partition"]
     rows = items.select(F.col("id").alias("order_item_id"), "order_id", "product_id", "quantity",
-                        "unit_price", "timestamp", "seq")
+                        "unit_price", "timestamp", "seq", *source).checkpoint()
     rows = as_of(rows, "order_id", "timestamp", orders,
                  {"user_id": "user_id", "total_amount": "order_total_amount",
                   "status": "order_status"}).checkpoint()
@@ -59,4 +61,4 @@ def enrich_items(items: DataFrame, orders: DataFrame, users: DataFrame,
                  {"name": "product_name", "category": "product_category", "brand": "product_brand"})
     return rows.select("order_item_id", "order_id", "user_id", "user_full_name", "product_id",
                        "product_name", "product_category", "product_brand", "quantity",
-                       "unit_price", "order_total_amount", "order_status", "timestamp", "seq")
+                       "unit_price", "order_total_amount", "order_status", "timestamp", "seq", *source)

@@ -113,20 +113,27 @@ def sales_obt_compat(events: DataFrame) -> DataFrame:
     return rows.select(*OBT_COLUMNS)
 
 
-# Largest number of state rows ``lookup`` ships to every task.
-MAX_LOOKUP_ROWS = 5_000_000
-
-
-def lookup(df: DataFrame, state: DataFrame, key: str, columns: dict[str, str],
-           max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
+def lookup(df: DataFrame, state: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     """Dictionary-style lookup: ``columns`` (state column -> output name) of the state
-    row whose id equals ``df[key]``; NULL when there is none.
-
-    The state is persisted and counted once; it is broadcast only when it holds at most
-    ``max_rows`` rows, otherwise the lookup is an ordinary left join that Spark plans
-    from measured sizes (AQE splits a skewed key's partition).
-    """
-    cached = state.select(F.col("id").alias("_lk_id"),
-                          *[F.col(c).alias(o) for c, o in columns.items()]).persist()
-    side = F.broadcast(cached) if cached.count() <= max_rows else cached
+    row whose id equals ``df[key]``; NULL when there is none. Spark broadcasts the state
+    if its measured size allows."""
+    side = state.select(F.col("id").alias("_lk_id"), *[F.col(c).alias(o) for c, o in columns.items()])
     return df.join(side, df[key] == side["_lk_id"], "left").drop("_lk_id")
+
+
+def complete_items(rows: DataFrame, orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """Enriched items whose order, user or product was unknown on arrival, completed from
+    current state. Values present on arrival stay; ``completed`` tells whether any was added."""
+    rows = rows.withColumn("completed", F.lit(False))
+    for state, key, columns in (
+            (orders, "order_id", {"user_id": "user_id", "total_amount": "order_total_amount", "status": "order_status"}),
+            (users, "user_id", {"full_name": "user_full_name"}),
+            (products, "product_id", {"name": "product_name", "category": "product_category",
+                                      "brand": "product_brand"})):
+        kept = rows.columns
+        unknown = F.coalesce(*[F.col(o).cast("string") for o in columns.values()]).isNull()
+        found = F.coalesce(*[F.col(f"_{o}").cast("string") for o in columns.values()]).isNotNull()
+        rows = lookup(rows, state, key, {c: f"_{o}" for c, o in columns.items()}).withColumns(
+            {o: F.when(unknown, F.col(f"_{o}")).otherwise(F.col(o)) for o in columns.values()}
+            | {"completed": F.col("completed") | (unknown & found)}).select(*kept)
+    return rows

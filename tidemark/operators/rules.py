@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import line_amount
 from tidemark.session import work_root
-from tidemark.spec import SHOP
+from tidemark.spec import BY_TABLE, MONEY_TYPE, SHOP
 
 # ------------------------------------------------------------------ baskets and orders
 
@@ -123,7 +123,6 @@ ROW_TIME_COLUMNS = ("created_at", "updated_at")
 def apply_defaults(df: DataFrame, table: str, now) -> DataFrame:
     """Adds the columns an insert may omit: stock 0, status 'PENDING', row times ``now``.
     Columns present in ``df`` are kept as they are (an explicit NULL stays NULL)."""
-    from tidemark.spec import BY_TABLE
     spec = BY_TABLE[table]
     added = {}
     for c, _ in spec.columns:
@@ -136,6 +135,19 @@ def apply_defaults(df: DataFrame, table: str, now) -> DataFrame:
     return df.withColumns(added) if added else df
 
 
+def check_catalogue(price_list: DataFrame) -> DataFrame:
+    """Lines of a supplier's price list as products, prices rounded to cents, with the source
+    rule that a line breaks in ``reason`` (NULL for a valid line)."""
+    limits = BY_TABLE["products"].max_length
+    lines = price_list.select(
+        F.col("p_partkey").alias("part_key"), F.col("p_name").alias("name"), F.col("p_type").alias("category"),
+        F.col("p_brand").alias("brand"), F.col("p_retailprice").try_cast(MONEY_TYPE).alias("price"))
+    return lines.withColumn("reason", F.coalesce(
+        F.when(F.col("name").isNull(), F.lit("name_required")),
+        *[F.when(F.char_length(c) > n, F.lit(f"{c}_too_long")) for c, n in limits.items()],
+        F.when(F.col("price").isNull(), F.lit("price_invalid"))))
+
+
 def check_unique(df: DataFrame, columns: list[str]) -> DataFrame:
     """Values of ``columns`` held by more than one row, with the row count; rows with a
     NULL in them are not compared, as a unique constraint does."""

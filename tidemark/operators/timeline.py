@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.bronze import drop_repeated_deliveries
@@ -25,6 +25,27 @@ def price_change_log(products_hist: DataFrame) -> DataFrame:
                                       "old_price", F.col("price").alias("new_price"))
 
 
+def product_versions(products_hist: DataFrame) -> DataFrame:
+    """The product dimension with validity periods: one row for each time a product kept its
+    name, category, brand and price. ``valid_to`` is NULL for the version in force.
+
+    Only the rows that start a version or delete the product reach the per-product window;
+    the many stock changes of a hot product are gone by then.
+    """
+    shown = ["name", "category", "brand", "price"]
+    live = F.col("operation") != "DELETE"
+    here = F.when(live, F.struct(*shown))  # NULL while the product does not exist
+    rows = previous_in_key(products_hist.select("id", *shown, "operation", "timestamp", "seq", here.alias("_here")),
+                           ["id"], ["timestamp", "seq"], "_here", "timestamp", out="_before")
+    timeline = Window.partitionBy("id").orderBy("timestamp", "seq")
+    return (rows.where(~F.col("_here").eqNullSafe(F.col("_before")))
+            .withColumns({"version": F.count("_here").over(timeline).cast("int"),
+                          "valid_to": F.lead("timestamp").over(timeline)})
+            .where(live)
+            .select(F.col("id").cast("bigint").alias("id"), "version", *shown,
+                    F.col("timestamp").alias("valid_from"), "valid_to"))
+
+
 def order_status_transitions(orders_hist: DataFrame) -> DataFrame:
     """Counts and mean dwell time (hours) of each status change between consecutive
     versions of an order; deletes take part like other versions."""

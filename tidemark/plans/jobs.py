@@ -206,6 +206,16 @@ def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.price_change_log(bronze.products_history(_events(spark, data_dir)))
 
 
+def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension with validity periods, for joining facts as of their time."""
+    return timeline.product_versions(bronze.products_history(_events(spark, data_dir)))
+
+
+def lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose chain of changes has a gap: the capture lost events of theirs."""
+    return audit.lost_changes(_events(spark, data_dir))
+
+
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders move between statuses and how long they stay before each move."""
     return timeline.order_status_transitions(bronze.orders_history(_events(spark, data_dir)))
@@ -275,6 +285,12 @@ def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
                                      _events(spark, data_dir))
 
 
+def lag_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog per table at the end of each minute: how an outage grows and drains."""
+    return reconcile.lag_by_minute(read_table(spark, data_dir, "topic_records"),
+                                   read_table(spark, data_dir, "ingest_batches"))
+
+
 # ---------------------------------------------------------------- topic codec
 
 def decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,6 +413,20 @@ def create_orders_from_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/orders")
 
 
+def import_catalogue(spark: SparkSession, data_dir: str, now: str = DEFAULT_TRIGGER_TIME) -> DataFrame:
+    """Load a supplier's price list as new products: ids above every existing one, omitted
+    columns defaulted; lines that break a source rule are written to rejects."""
+    out = new_run_dir(spark, "import_catalogue")
+    lines = rules.check_catalogue(read_table(spark, data_dir, "part"))
+    lines.where(F.col("reason").isNotNull()).write.parquet(f"{out}/rejects")
+    top = read_table(spark, data_dir, "shop_products").agg(F.max("id")).first()[0]
+    new = rules.assign_ids(lines.where(F.col("reason").isNull()).drop("reason"), "part_key", int(top or 0), out="id")
+    rules.apply_defaults(new, "products", F.lit(now)).select(
+        "id", "part_key", "name", "category", "brand", "price", "stock_quantity", "created_at",
+        "updated_at").write.parquet(f"{out}/products")
+    return spark.read.parquet(f"{out}/products")
+
+
 # ---------------------------------------------------------------- warehouse plans and streams
 
 def _topic_segments(spark: SparkSession, data_dir: str, out: str, records_each: int = 100_000) -> str:
@@ -493,6 +523,21 @@ def enrich_items_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
                                 f"{out}/checkpoint")
 
 
+def complete_late_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched items whose order, user or product was unknown at their time, completed from
+    current state. The rows stored on arrival stay as they are."""
+    events = _events(spark, data_dir)
+    return gold.complete_items(enrich_items_on_arrival(spark, data_dir), silver.current_orders(events),
+                               silver.current_users(events), silver.current_products(events))
+
+
+def stream_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders per status, refreshed after each micro-batch of changes."""
+    out = new_run_dir(spark, "stream_order_status_counts")
+    return state_stream.stream_order_status_counts(
+        spark, stream_table(spark, data_dir, "cdc_events"), out, f"{out}/checkpoint")
+
+
 def outage_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop ingestion, let the backlog build, resume from the checkpoint, then confirm
     the backlog is gone and reconcile the warehouse with the source."""

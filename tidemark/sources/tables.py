@@ -25,6 +25,9 @@ SCHEMAS: dict[str, T.StructType] = {
     # raw topic records as a Kafka source returns them
     "topic_records": _schema(("offset", _L), ("partition", _I), ("key", T.BinaryType()),
                              ("value", T.BinaryType()), ("topic", _S), ("timestamp", _TS)),
+    # which offsets the warehouse has stored, and when
+    "ingest_batches": _schema(("batch_id", _L), ("partition", _I), ("first_offset", _L),
+                              ("last_offset", _L), ("stored_at", _TS)),
     # decoded logical replication messages
     "change_feed": _schema(("seq", _L), ("captured_at", _L), ("kind", _S), ("relation_id", _L),
                            ("table_name", _S), ("columns", _ARR), ("old", _ARR), ("new", _ARR)),
@@ -41,6 +44,9 @@ SCHEMAS: dict[str, T.StructType] = {
     # order requests waiting to be priced
     "baskets": _schema(("line_id", _L), ("order_id", _L), ("user_id", _L), ("product_id", _L),
                        ("quantity", _I), ("requested_at", _TS)),
+    # a supplier's price list
+    "part": _schema(("p_partkey", _L), ("p_name", _S), ("p_brand", _S), ("p_type", _S),
+                    ("p_retailprice", T.DoubleType())),
 }
 
 
