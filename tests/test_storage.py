@@ -2,13 +2,14 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.protobuf import decode_event
 from tidemark.operators import bronze, codec
 from tidemark.plans import jobs, warehouse
 from tidemark.sources.history_store import read_history, write_history
 from tidemark.sources.tables import read_table
-from tidemark.spec import BY_TABLE
+from tidemark.spec import BY_TABLE, SHOP
 
 from tests.envelopes import event, frame, image
 
@@ -63,3 +64,31 @@ def test_streams_read_a_folder_of_part_files(spark, sf001, tmp_path):
     table.repartition(5).write.parquet(f"{tmp_path}/cdc_events.parquet")
     got = jobs.stream_current_products(spark, str(tmp_path))
     assert got.count() == jobs.stream_current_products(spark, sf001).count() > 0
+
+
+def test_repair_outranks_later_repairs_and_settles(spark, tmp_path):
+    # made-up shop: product 1 was lost, 2 has an old name, 3 is gone from the source
+    spec, root = BY_TABLE["products"], str(tmp_path)
+    events = frame(spark, [event(1, 10, "products", "INSERT", None, image("products", 2, "old")),
+                           event(2, 20, "products", "INSERT", None, image("products", 3, "gone"))])
+    for s in SHOP:
+        write_history(bronze.history(events, s, with_partition=True), root, s.table, 0)
+    empty = {s.table: spark.createDataFrame([], T.StructType([T.StructField(c, s.typed(c)) for c in s.history])) for s in SHOP}
+    kept = read_history(spark, root, "products").where("id = 2").select(*spec.history)
+    source = lambda name: empty | {"products": kept.withColumn("name", F.lit(name)).withColumn("id", F.explode(F.array(F.lit(1), F.lit(2))))}
+    fixes = lambda found: sorted((r.id, r.operation, r.name) for r in found["products"].collect())
+    assert fixes(warehouse.repair(spark, source("new"), root, 1)) == [(1, "INSERT", "new"), (2, "UPDATE", "new"), (3, "DELETE", "gone")]
+    assert fixes(warehouse.repair(spark, source("newer"), root, 2)) == [(1, "UPDATE", "newer"), (2, "UPDATE", "newer")]
+    assert fixes(warehouse.repair(spark, source("newer"), root, 3)) == []
+
+
+def test_archive_keeps_every_row_once_and_repeats_safely(spark, sf001, tmp_path):
+    events = read_table(spark, sf001, "cdc_events")
+    rows = bronze.history(events, BY_TABLE["products"], with_partition=True)
+    cutoff = jobs.DEFAULT_AS_OF_MS
+    warehouse.archive({"products": rows}, f"{tmp_path}/a", cutoff)
+    stored = spark.read.parquet(f"{tmp_path}/a/products_history")
+    assert sorted(stored.select(rows.columns).collect(), key=repr) == sorted(rows.collect(), key=repr)
+    assert stored.where("place = 'archive'").count() > 0
+    warehouse.archive({"products": stored.where("place = 'live'").drop("place")}, f"{tmp_path}/b", cutoff)
+    assert spark.read.parquet(f"{tmp_path}/b/products_history").where("place = 'archive'").isEmpty()

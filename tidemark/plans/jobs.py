@@ -8,6 +8,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from tidemark.operators.bronze import COMPAT
 from tidemark.plans import warehouse
 from tidemark.session import new_run_dir
 from tidemark.sources import topic
+from tidemark.sources.history_store import table_dir, write_history
 from tidemark.sources.tables import SCHEMAS, read_envelopes, read_table, stream_table
 from tidemark.streaming import bronze_stream, drill, enrich, metrics_stream, state_stream
-from tidemark.spec import BY_TABLE
+from tidemark.spec import BY_TABLE, SHOP
 
 # Default instant for the point-in-time report: 2026-03-15 00:00 UTC.
 DEFAULT_AS_OF_MS = 1_773_532_800_000
@@ -279,6 +282,31 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.difference_counts(compared)
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the histories, appends the changes that bring them back in line with the source
+    after lost events, and reports those changes, the columns of other tables being NULL."""
+    out = new_run_dir(spark, "repair_warehouse")
+    events = _events(spark, data_dir)
+    for s in SHOP:
+        write_history(bronze.history(events, s, with_partition=True), out, s.table, 0)
+    found = warehouse.repair(spark, _sources(spark, data_dir), out, 1)
+    wide = {c: "bigint" if c.endswith("_id") else BY_TABLE[t].typed(c) for t, cols in reconcile.COMPARED.items() for c in cols}
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(t).alias("table_name"), "id", "operation", *[
+            (F.col(c) if c in reconcile.COMPARED[t] else F.lit(None)).cast(kind).alias(c) for c, kind in wide.items()])
+        for t, df in found.items()])
+
+
+def archive_history(spark: SparkSession, data_dir: str, cutoff_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Moves row versions superseded before the cutoff to an archive; lists what stays live."""
+    out = new_run_dir(spark, "archive_history")
+    events = _events(spark, data_dir)
+    warehouse.archive({s.table: bronze.history(events, s, with_partition=True) for s in SHOP}, out, cutoff_ms)
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(table_dir(out, s.table)).where(F.col("place") == "live")
+             .select(F.lit(s.table).alias("table_name"), "id", "operation", "timestamp", "seq") for s in SHOP])
+
+
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records published to the topic but not yet in the warehouse, per table."""
     return reconcile.replication_lag(read_table(spark, data_dir, "topic_records"),

@@ -30,9 +30,8 @@ def partition_for(key, partitions: int = TOPIC_PARTITIONS):
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
 
 
-def to_records(envelopes: DataFrame, partitions: int = TOPIC_PARTITIONS) -> tuple[DataFrame, DataFrame]:
-    """(records, rejects): encoded ``seq, key, value, partition`` and encoding failures."""
-    encoded = encode_envelopes(envelopes)
+def to_records(encoded: DataFrame, partitions: int = TOPIC_PARTITIONS) -> tuple[DataFrame, DataFrame]:
+    """(records, rejects): ``seq, key, value, partition`` of encoded envelopes, and failures."""
     records = (encoded.where(F.col("error").isNull())
                .select("seq", F.col("key").cast("binary").alias("key"), "value",
                        partition_for(F.col("key"), partitions).alias("partition")))
@@ -64,9 +63,9 @@ def write_segments(records: DataFrame, path: str, order_col: str = "seq",
 def publish(envelopes: DataFrame, topic_path: str, rejects_path: str,
             partitions: int = TOPIC_PARTITIONS) -> None:
     """Encodes envelopes and appends them to the topic folder; failures to rejects."""
-    records, rejects = to_records(envelopes, partitions)
     work_root(envelopes.sparkSession)
-    records = records.checkpoint()
+    # encoded once, for the topic and for the rejects
+    records, rejects = to_records(encode_envelopes(envelopes).checkpoint(), partitions)
     write_segments(records, topic_path)
     rejects.write.mode("append").parquet(rejects_path)
 
