@@ -32,7 +32,12 @@ def test_lookup_broadcast_and_join_agree(spark):
     facts = spark.createDataFrame([(1, 10), (2, 20), (3, None), (4, 99)], "fid int, key int")
     state = spark.createDataFrame([(10, "x"), (20, "y")], "id int, name string")
     small = sorted(tuple(r) for r in gold.lookup(facts, state, "key", {"name": "name"}).collect())
-    large = sorted(tuple(r) for r in gold.lookup(facts, state, "key", {"name": "name"}, max_rows=0).collect())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = sorted(tuple(r) for r in gold.lookup(facts, state, "key", {"name": "name"}).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert small == large == [(1, 10, "x"), (2, 20, "y"), (3, None, None), (4, 99, None)]
 
 
