@@ -154,6 +154,16 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert langid.identify(odd, train.where("false")).where("lang_pred != 'und'").isEmpty()
 
 
+def test_clean_texts_in_several_or_unseen_words_stay(spark):
+    rng = random.Random(8)
+    speak = {"en": ["the", "thing", "with", "shore"], "de": ["der", "ding", "mit", "ufer"], "fr": ["le", "chose", "avec", "rive"]}
+    say = lambda lang: " ".join(rng.choice(speak[lang]) for _ in range(20))
+    train = spark.createDataFrame([(i, say(lang), lang, "", "") for i, lang in enumerate([*speak] * 20)], DOCS)
+    texts = docs(spark, [" ".join(map(say, speak)), "Jukebox", "jukebox pyjamas", "12 !", None, "ξψζ " * 40])
+    assert {r.doc_id for r in langid.keep_identified(texts, train).collect()} == {0, 1, 2}
+    assert {r.doc_id for r in langid.keep_identified(texts, train.where("false")).collect()} == {0, 1, 2, 5}
+
+
 def test_archives_read_back(spark, tmp_path):
     page = "<p>" + "café " * 40
     rows = [(1, "http://a/1", page), (2, None, page), (3, "x y", None), (4, "u", ""), (5, "u", "tiny"), (6, "u", "tiny")]

@@ -27,6 +27,9 @@ PLACES = 1 << 17
 CHAIN = 200_000
 # Known words whose scores a task keeps at hand.
 REMEMBERED = 400_000
+# Fewer words than these cannot show that a text is in none of the languages: a single unseen
+# word of a known language looks the same.
+FEW_WORDS = 5
 
 
 def word_features(word: str) -> list[int]:
@@ -191,18 +194,20 @@ def training_sample(docs: DataFrame, per_language: int = 150, words_each: int =
 
 
 def predict(model: Crf, text: Column) -> Column:
-    """``struct(lang_pred, score)`` of a text: the language with the greatest share of its
-    words, and that share. A text that is NULL or has no letter gets ``und`` and 0."""
+    """``struct(lang_pred, score, certainty, n_words)`` of a text: the language with the greatest
+    share of its words, that share, and the mean over the words of their likeliest language's
+    probability. A text in several languages has a low share and yet a high certainty. A text
+    that is NULL or has no letter gets ``und`` and 0."""
     langs = len(model.languages)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, certainty double, n_words bigint")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         place: dict[str, int] = {}
         known = np.ones((0, langs))
         for texts in batches:
             if len(place) > REMEMBERED:
                 place, known = {}, np.ones((0, langs))
-            shares = np.zeros((len(texts), langs))
+            shares, sure, sizes = np.zeros((len(texts), langs)), np.zeros(len(texts)), np.zeros(len(texts), np.int64)
             queue, owners, size = [], [], 0
 
             def settle() -> None:
@@ -221,10 +226,12 @@ def predict(model: Crf, text: Column) -> Column:
                 part = forward * backward
                 part /= part.sum(axis=1, keepdims=True)
                 np.add.at(shares, owners, np.add.reduceat(part, starts, axis=0))
+                np.add.at(sure, owners, np.add.reduceat(part.max(axis=1), starts))
                 queue, owners, size = [], [], 0
 
             for i, t in enumerate(texts):
                 words = WORD.findall(t.lower()) if t else []
+                sizes[i] = len(words)
                 for at in range(0, len(words), CHAIN):
                     piece = words[at:at + CHAIN]
                     queue.append(piece)
@@ -238,7 +245,8 @@ def predict(model: Crf, text: Column) -> Column:
             score = shares[np.arange(len(texts)), best] / np.maximum(total, 1e-12)
             names = np.array([*model.languages, UNKNOWN], dtype=object)
             yield pd.DataFrame({"lang_pred": names[np.where(total > 0, best, langs)],
-                                "score": np.where(total > 0, np.clip(score, 0, 1), 0.0)})
+                                "score": np.where(total > 0, np.clip(score, 0, 1), 0.0),
+                                "certainty": np.clip(sure / np.maximum(sizes, 1), 0, 1), "n_words": sizes})
     return run(text)
 
 
@@ -250,15 +258,21 @@ def identify(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> Da
     docs = docs.drop("lang_pred", "score")
     if not sample:
         return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
-    return docs.withColumn("_found", predict(train(sample), F.col(text_col))).select(*docs.columns, "_found.*")
+    return docs.withColumn("_found", predict(train(sample), F.col(text_col))).select(
+        *docs.columns, "_found.lang_pred", "_found.score")
 
 
-def keep_identified(docs: DataFrame, labelled: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Drops documents without any letter and those in which no language reaches
-    ``min_score`` of the words. Columns are those of ``docs``."""
-    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)
-    tagged = identify(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), labelled)
-    return tagged.where(known).select("_row.*")
+def keep_identified(docs: DataFrame, labelled: DataFrame, min_certainty: float = 0.5) -> DataFrame:
+    """Drops documents without any letter and those whose words fit none of the languages: the
+    likeliest language of a word has a probability under ``min_certainty`` on average. Texts in
+    several languages stay, and so do those too short to tell. Without a labelled text every
+    document with a letter stays. Columns are those of ``docs``."""
+    sample = training_sample(labelled)
+    if not sample:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    tagged = docs.select(F.struct(*docs.columns).alias("_row"), predict(train(sample), F.col("text")).alias("_found"))
+    fits = (F.col("_found.certainty") >= min_certainty) | (F.col("_found.n_words") < FEW_WORDS)
+    return tagged.where((F.col("_found.lang_pred") != UNKNOWN) & fits).select("_row.*")
 
 
 def document_languages(spark, data_dir: str) -> DataFrame:
