@@ -123,6 +123,16 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert {r.doc_id for r in decontaminate.drop_leaks(docs(spark, rows), table).collect()} == {3, 4, 5, 6}
 
 
+def test_leaks_with_swapped_parts_are_found(spark):
+    text = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    question, answer = text("q", 80), text("a", 20)
+    items = spark.createDataFrame([(0, f"{question} {answer}")], "item_id bigint, text string")
+    rows = [f"{text('x', 150)} {answer} {question} {text('y', 150)}", f"{answer} {question}",
+            f"{text('x', 150)} {answer} {question}", f"{answer} {text('x', 150)} {question}"]
+    found = {r.doc_id: (r.start, r.similarity) for r in decontaminate.find_leaks(docs(spark, rows), items).collect()}
+    assert found == {i: (start, pytest.approx(92 / 100)) for i, start in enumerate((150, 0, 150))}
+
+
 def test_messages_are_those_of_one_long_walk():
     rng = np.random.default_rng(0)
     e, moves = rng.random((23, 3)) + 0.01, np.array([[.8, .1, .1], [.2, .7, .1], [.3, .3, .4]])

@@ -1,7 +1,9 @@
 """Finding benchmark items that leaked into documents, with SQL functions only.
 
-A document is looked at through windows as long as the item. Windows start where a shingle of
-the document stands in an item too: a window without any common shingle cannot be similar.
+A document is looked at through windows as long as the item. Windows start where the item would
+have to start for a common shingle to be in its place. Where the common shingles disagree about
+that, as when parts of the item are swapped, windows also start at the common shingles themselves:
+moving a window on to its first common shingle never makes it less similar.
 Each window gets a SimHash, and a multi-index finds the items within the radius: two
 fingerprints that differ in at most ``RADIUS`` bits agree in full on one of ``RADIUS + 1``
 blocks. What it finds is verified with the exact similarity of the weighted shingles.
@@ -60,6 +62,20 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def window_starts(size: Column, length: Column, aligned: Column, shared: Column, min_similarity: float) -> Column:
+    """Where windows of ``length`` shingles start in a document of ``size`` shingles.
+
+    ``aligned`` are the starts that put a common shingle in its place, ``shared`` the sorted
+    places of all common shingles. If there are several of the former, windows from the latter
+    are added, but for those with too few common shingles to reach ``min_similarity``.
+    """
+    least = F.ceil((F.least(size, length) + length) * min_similarity / (1 + min_similarity) - 1e-9).cast("int")
+    enough = lambda p, i: F.get(shared, i + F.greatest(least, F.lit(1)) - 1) - p < length
+    last = F.greatest(size - length, F.lit(0))
+    own = F.transform(F.filter(shared, enough), lambda p: F.least(p, last))
+    return F.when(F.size(aligned) > 1, F.array_union(aligned, own)).otherwise(aligned)
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, width: int = 5, min_similarity: float = 0.8,
                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, item_id, similarity, start, words)``: the most similar window of each
@@ -79,11 +95,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, width: int = 5, min_similarity
     hashed = lambda df: df.select("doc_id", shingles(word_list(lower_ascii(F.col("_text"))), width).alias("_all"))
     met = saved(hashed(source).select("doc_id", F.posexplode_outer("_all").alias("_pos", "shingle"))
                 .join(anchors, "shingle")
-                .select("doc_id", "item_id", "length", F.greatest(F.col("_pos") - F.col("_at"), F.lit(0)).alias("start"))
-                .distinct())
+                .groupBy("doc_id", "item_id", "length")
+                .agg(F.collect_set(F.greatest(F.col("_pos") - F.col("_at"), F.lit(0))).alias("_aligned"),
+                     F.sort_array(F.collect_set("_pos")).alias("_shared")))
     found = hashed(source.join(met.select("doc_id").distinct(), "doc_id", "left_semi"))
+    span = F.greatest(F.col("length") - (width - 1), F.lit(1))
+    starts = window_starts(F.size("_all"), span, F.col("_aligned"), F.col("_shared"), min_similarity)
     windows = (found.join(met, "doc_id")
-               .withColumn("window", F.slice("_all", F.col("start") + 1, F.greatest(F.col("length") - (width - 1), F.lit(1))))
+               .withColumn("start", F.explode(starts))
+               .withColumn("window", F.slice("_all", F.col("start") + 1, span))
                .select("doc_id", "item_id", "length", "start", "window")
                .withColumn("window_print", simhash(F.col("window"))))
     index = wanted.select("item_id", "item", "item_print", F.explode(blocks(F.col("item_print"))).alias("_block"))
