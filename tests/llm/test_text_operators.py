@@ -237,6 +237,14 @@ def test_extract_handles_odd_pages(spark):
     assert {r.page_id: r.text for r in out} == {1: "x", 2: "y", 3: "", 4: ""}
 
 
+def test_copies_of_a_page_get_the_same_text(spark):
+    page = lambda body, advert: f"<div>Ships daily</div><div>{body}</div><div class=ad>{advert}</div>"
+    rows = [(0, "http://h/a", page("First", 0)), *((i, f"http://h/b{i}", page("Copied", i)) for i in range(1, 6)),
+            (6, "http://h/c", page("Last", 6))]
+    out = pagetext.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in out} == {0: "First", **dict.fromkeys(range(1, 6), "Copied"), 6: "Last"}
+
+
 def test_rising_list_finds_what_it_holds():
     rng = np.random.default_rng(7)
     for top in (50, 2**20, 2**63):

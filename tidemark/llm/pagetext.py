@@ -1,6 +1,7 @@
 """The main text of web pages, by comparing each page with its neighbour on the site.
 
-Pages of one host are sorted by URL path and each is paired with the nearer neighbour. The
+The different pages of one host are sorted by URL path and each is paired with the nearer
+neighbour; copies of a page share its place, and so its neighbours and its text. The
 text lines of the two are aligned by their longest common subsequence: what both share comes
 from the site's template and goes. Where the markup itself speaks it has the last word: lines
 in an article stay, as two pages may well quote the same passage, and lines in menus, footers,
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import numbered, read_corpus
+from tidemark.llm.rows import numbered, read_corpus, saved
 
 ARTICLE, PLAIN, CHROME = 0, 1, 2
 
@@ -133,6 +134,13 @@ def line_hashes(lines: Sequence[tuple[int, str]]) -> list[int]:
     return [xxhash.xxh32_intdigest(text.encode("utf-8", "replace")) - (1 << 31) for _, text in lines]
 
 
+def outline(lines: Sequence[tuple[int, str]]) -> tuple[bytes, bool]:
+    """What copies of a page have in common, whatever menus and adverts surround them, and
+    whether the markup leaves any line open."""
+    kept = b"".join(xxhash.xxh3_128_digest(text.encode("utf-8", "replace")) for kind, text in lines if kind != CHROME)
+    return xxhash.xxh3_128_digest(kept), any(kind == PLAIN for kind, _ in lines)
+
+
 def _shared_path(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
@@ -167,16 +175,30 @@ def extract(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)
     path = F.regexp_extract(url, r"^(?:(?:[a-zA-Z][\w+.-]*:)?//[^/?#]*)?([^?#]*)", 1)
 
+    @F.pandas_udf("copy binary, open boolean")
+    def outlines(htmls: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([outline(page_lines(h)) for h in htmls], columns=["copy", "open"])
+
     @F.pandas_udf("array<int>")
     def hashes(htmls: pd.Series) -> pd.Series:
         return pd.Series([line_hashes(page_lines(h)) for h in htmls], dtype=object)
 
-    placed = numbered(pages.where(url != "").select("page_id", F.lower(host).alias("host"), path.alias("path"),
-                                                    hashes("html").alias("lines")), "host", "path", "page_id")
-    beside = [placed.select((F.col("position") + step).alias("position"), "host",
-                            F.struct("path", "lines").alias(name)) for step, name in ((1, "before"), (-1, "after"))]
-    near = (placed.join(beside[0], ["position", "host"], "left").join(beside[1], ["position", "host"], "left")
-            .select("page_id", F.array_compact(F.array("before", "after")).alias("near")).dropDuplicates(["page_id"]))
+    sites = saved(pages.where(url != "").select("page_id", F.lower(host).alias("host"), path.alias("path"),
+                                                outlines("html").alias("_outline"))
+                  .select("page_id", "host", "path", "_outline.*"))
+    different = (sites.groupBy("host", "copy").agg(F.min(F.struct("path", "page_id")).alias("_first"),
+                                                   F.bool_or("open").alias("open"))
+                 .select("host", "copy", "open", "_first.*"))
+    placed = numbered(different, "host", "path", "page_id")
+    asking = placed.where("open").select("host", "copy", F.col("path").alias("own_path"), F.explode(
+        F.array(F.col("position") - 1, F.col("position") + 1)).alias("position"))
+    beside = saved(asking.join(placed.select("host", "position", "path", "page_id"), ["host", "position"]))
+    lines = (pages.join(beside.select("page_id").distinct(), "page_id", "left_semi")
+             .select("page_id", hashes("html").alias("lines")).dropDuplicates(["page_id"]))
+    found = (beside.join(lines, "page_id").groupBy("host", "copy", "own_path")
+             .agg(F.sort_array(F.collect_list(F.struct("position", "path", "lines"))).alias("near")))
+    near = (sites.where("open").join(found, ["host", "copy"])
+            .select("page_id", "own_path", "near").dropDuplicates(["page_id"]))
 
     @F.pandas_udf("string")
     def text(htmls: pd.Series, paths: pd.Series, nears: pd.Series) -> pd.Series:
@@ -184,7 +206,7 @@ def extract(pages: DataFrame) -> DataFrame:
                           for h, p, near in zip(htmls, paths, nears)], dtype=object)
 
     return pages.select("page_id", "url", "html").join(near, "page_id", "left").select(
-        "page_id", "url", text(F.col("html"), path, F.col("near")).alias("text"))
+        "page_id", "url", text(F.col("html"), F.coalesce("own_path", path), F.col("near")).alias("text"))
 
 
 def page_texts(spark, data_dir: str) -> DataFrame:
