@@ -219,6 +219,13 @@ def test_page_differencing():
     assert pagetext.main_text(None, "", []) == ""
 
 
+def test_a_line_stays_if_only_a_short_hash_is_shared():
+    # made-up lines with the same 32-bit xxHash
+    mine, other = "tide mark gull foam mark", "tide pier gull sail rope"
+    beside = pagetext.line_hashes([(pagetext.PLAIN, "Home"), (pagetext.PLAIN, other)])
+    assert pagetext.main_text(f"<p>Home<p>{mine}", "/a", [("/b", beside)]) == mine
+
+
 def test_common_lines_is_a_longest_common_subsequence():
     rng = random.Random(6)
     for _ in range(200):

@@ -129,9 +129,8 @@ def common_lines(a: Sequence[int], b: Sequence[int]) -> set[int]:
 
 
 def line_hashes(lines: Sequence[tuple[int, str]]) -> list[int]:
-    """Four bytes for each line: two pages of a thousand lines each mistake one line for another
-    once in four thousand pairs."""
-    return [xxhash.xxh32_intdigest(text.encode("utf-8", "replace")) - (1 << 31) for _, text in lines]
+    """Eight bytes for each line, so that different lines are practically never taken for equal."""
+    return [xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63) for _, text in lines]
 
 
 def outline(lines: Sequence[tuple[int, str]]) -> tuple[bytes, bool]:
@@ -179,7 +178,7 @@ def extract(pages: DataFrame) -> DataFrame:
     def outlines(htmls: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([outline(page_lines(h)) for h in htmls], columns=["copy", "open"])
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<bigint>")
     def hashes(htmls: pd.Series) -> pd.Series:
         return pd.Series([line_hashes(page_lines(h)) for h in htmls], dtype=object)
 
@@ -193,8 +192,8 @@ def extract(pages: DataFrame) -> DataFrame:
     asking = placed.where("open").select("host", "copy", F.col("path").alias("own_path"), F.explode(
         F.array(F.col("position") - 1, F.col("position") + 1)).alias("position"))
     beside = saved(asking.join(placed.select("host", "position", "path", "page_id"), ["host", "position"]))
-    lines = (pages.join(beside.select("page_id").distinct(), "page_id", "left_semi")
-             .select("page_id", hashes("html").alias("lines")).dropDuplicates(["page_id"]))
+    # Hashing before the join moves a few bytes for each line instead of the pages themselves.
+    lines = pages.select("page_id", hashes("html").alias("lines")).dropDuplicates(["page_id"])
     found = (beside.join(lines, "page_id").groupBy("host", "copy", "own_path")
              .agg(F.sort_array(F.collect_list(F.struct("position", "path", "lines"))).alias("near")))
     near = (sites.where("open").join(found, ["host", "copy"])
