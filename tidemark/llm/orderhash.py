@@ -1,8 +1,8 @@
 """Order MinHash: document fingerprints that feel edits and not only shared content.
 
 The k-mers of a text are numbered by occurrence, so repeats count. Every slot of the signature
-selects its two minimal k-mers by hash, puts them back into text order and hashes the pair: two
-texts agree on a slot only if they share the k-mers and their order.
+orders all k-mers by its own hash, selects the two minimal ones, puts them back into text order
+and hashes the pair: two texts agree on a slot only if they share the k-mers and their order.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 K = 8        # bytes per k-mer
 SLOTS = 64   # pairs of k-mers per signature
+PIECE = 2048  # k-mers ranked for all slots at once
 
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -30,6 +31,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+# Each slot's order of the k-mers: their hash times an odd factor, modulo 2**32.
+_FACTOR = _mix(np.arange(1, SLOTS + 1, dtype=np.uint64) * _A)[:, None].astype(np.uint32) | np.uint32(1)
+_LAST = np.uint32(0xFFFFFFFF)
+
+
 def _numbered_kmers(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hash and place of every k-mer, the same k-mer hashing differently each time it occurs.
 
@@ -59,32 +65,31 @@ def _numbered_kmers(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 def signature(text: str | None) -> bytes:
     """The text's fingerprint: ``SLOTS`` numbers of two bytes.
 
-    The hashes are dealt over the slots by their leading bits. A slot that gets no k-mer
-    takes the pair of the next slot that has one, changed by the distance. NULL counts as
-    empty; an empty text has the signature of zeros.
+    Every slot ranks all k-mers by a hash of its own and takes the two lowest. Long texts are
+    ranked piece by piece, the lowest of the pieces then against each other, so memory does
+    not grow with the text. The one k-mer of a one-byte text is paired with itself. NULL counts
+    as empty; an empty text has the signature of zeros.
     """
     data = (text or "").encode("utf-8", "replace")
     if not data:
         return bytes(2 * SLOTS)
     hashes, places = _numbered_kmers(data)
-    shift = np.uint64(64 - (SLOTS - 1).bit_length())
-    rest = (np.uint64(1) << shift) - np.uint64(1)
-    if len(hashes) > 16 * SLOTS:
-        # the few smallest of each slot are enough, unless a slot has too few of them
-        few = np.flatnonzero((hashes & rest) < np.uint64(int(rest) * 12 * SLOTS // len(hashes)))
-        if np.bincount((hashes[few] >> shift).astype(np.int64), minlength=SLOTS).min() > 1:
-            hashes, places = hashes[few], places[few]
-    order = hashes.argsort()
-    hashes, places = hashes[order], places[order]
-    ends = (hashes >> shift).searchsorted(np.arange(SLOTS + 1, dtype=np.uint64))
-    start, end = ends[:-1], ends[1:]
-    one = np.minimum(start, len(hashes) - 1)
-    two = np.where(end > start + 1, start + 1, one)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    slots = np.arange(SLOTS)
+    ranks, kmers = [], []
+    for start in range(0, len(short), PIECE):
+        rank = short[start:start + PIECE] * _FACTOR
+        for _ in range(2):
+            lowest = rank.argmin(axis=1)
+            ranks.append(rank[slots, lowest])
+            kmers.append(lowest + start)
+            rank[slots, lowest] = _LAST
+    kmers, ranks = np.array(kmers), np.array(ranks)
+    if len(kmers) > 2:
+        kmers = np.take_along_axis(kmers, ranks.argsort(axis=0, kind="stable")[:2], axis=0)
+    one, two = kmers
     swap = places[two] < places[one]
     tuples = _mix(hashes[np.where(swap, two, one)] * _A + hashes[np.where(swap, one, two)])
-    full = np.flatnonzero(end > start)
-    source = full[full.searchsorted(np.arange(SLOTS)) % len(full)]
-    tuples = _mix(tuples[source] + ((source - np.arange(SLOTS)) % SLOTS).astype(np.uint64) * _A)
     return (tuples >> np.uint64(48)).astype(">u2").tobytes()
 
 
