@@ -86,15 +86,36 @@ def test_shards_keep_equal_texts_together(spark, odd_texts):
     assert sharding.shard_documents(docs(spark, []), 3).count() == 0
 
 
-def test_budget_is_met_exactly():
+def test_budget_gets_the_best_sum():
     rng = np.random.default_rng(2)
-    for _ in range(50):
-        lengths = np.unique(rng.integers(1, 40, 6))
-        counts = rng.integers(1, 30, len(lengths))
+    for case in range(300):
+        lengths = np.unique(rng.integers(1, (40, 300)[case % 2], 6))
+        counts = rng.integers(1, (30, 3)[case % 2], len(lengths))
         budget = int(rng.integers(0, (lengths * counts).sum() + 1))
         taken = mixing.fit_budget(lengths, counts, budget)
         assert (taken >= 0).all() and (taken <= counts).all()
-        assert budget - lengths.max() < (lengths * taken).sum() <= budget
+        sums = {0}
+        for length, n in zip(lengths.tolist(), counts.tolist()):
+            sums = {s + length * k for s in sums for k in range(n + 1)}
+        assert abs((lengths * taken).sum() - budget) == min(abs(s - budget) for s in sums)
+
+
+def test_large_budgets_are_met_to_the_word():
+    rng = np.random.default_rng(3)
+    lengths = np.unique(rng.integers(1, 20_000, 2000))
+    counts = rng.integers(1, 4, len(lengths))
+    for share in (0.1, 0.5, 0.98):
+        budget = int((lengths * counts).sum() * share)
+        taken = mixing.fit_budget(lengths, counts, budget)
+        assert (taken <= counts).all() and (lengths * taken).sum() == budget
+
+
+def test_columns_named_like_helpers_survive(spark):
+    rows = [(1, "a b c", 7, 1, "k"), (2, "d", 8, 2, "l")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, passes int, _times int, _text_key string")
+    table = table.withColumn("source", F.lit("s"))
+    assert mixing.mix_documents(table).columns == table.columns
+    assert {r._text_key for r in sharding.shard_documents(table, 2).collect()} == {"k", "l"}
 
 
 def test_mix_reaches_its_targets(spark):
@@ -164,6 +185,10 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert langid.identify(odd, train.where("false")).where("lang_pred != 'und'").isEmpty()
 
 
+def test_number_signs_are_no_letters():
+    assert langid.letter_words("\u00bd \u00b2 \u2460 12") == [] and langid.letter_words("Été x\u00b2 \u00b2") == ["été", "x\u00b2"]
+
+
 def test_clean_texts_in_several_or_unseen_words_stay(spark):
     rng = random.Random(8)
     speak = {"en": ["the", "thing", "with", "shore"], "de": ["der", "ding", "mit", "ufer"], "fr": ["le", "chose", "avec", "rive"]}
@@ -203,10 +228,33 @@ def test_order_changes_the_fingerprint(odd_texts):
     a, b = "the first half of it ", "and then the second one "
     like = lambda x, y: orderhash.agreement([orderhash.signature(x)], [orderhash.signature(y)])[0]
     assert like(a * 9 + b * 9, a * 9 + b * 9) == 1 and like(a * 9 + b * 9, b * 9 + a * 9) < 0.9
+    halves = "alpha beta gamma delta", "one two three four five"
+    assert like(" ".join(halves), " ".join(halves[::-1])) < 0.8
     long = odd_texts[5]
     assert like(long, long + " end") > 0.9 and like(long, long[::-1]) < 0.1 and like(None, "") == 1
 
 
+def plain_order_minhash(text, slots):
+    """Pairs of minimal k-mers per slot in text order, from one sort of all k-mers per slot."""
+    hashes, places = orderhash._numbered_kmers(text.encode())
+    text_order = {int(p): int(h) for h, p in zip(hashes, places)}
+    out = []
+    for factor in orderhash._FACTOR[:slots, 0].tolist():
+        two = sorted(text_order, key=lambda p: (text_order[p] >> 32) * factor % 2**32)[:2]
+        out.append(tuple(text_order[p] for p in sorted(two)))
+    return out
+
+
+def test_order_minhash_agrees_with_a_plain_one():
+    rng = random.Random(6)
+    words = ["sea", "tide", "mark", "sand", "gull", "wave"]
+    for n in (1, 4, 40, 900):  # the last is ranked in several pieces
+        a = " ".join(rng.choice(words) for _ in range(n))
+        b = " ".join(a.split()[n // 3:] + a.split()[:n // 3])
+        plain = [x == y for x, y in zip(*(plain_order_minhash(t, orderhash.SLOTS) for t in (a, b)))]
+        assert orderhash.agreement([orderhash.signature(a)], [orderhash.signature(b)])[0] == sum(plain) / len(plain)
+
+
 def test_page_differencing():
     shared = "<div>Ships from this harbour daily</div>"
     page = lambda body: f"<title>t</title><nav>Home</nav>{shared}<div id=x>{body}</div><div class='ad box'>Buy</div>"
@@ -276,3 +324,5 @@ def test_scores_match_plain_counts(spark):
         assert (lm.n_tokens, lm.train_tokens, lm.n_known) == (len(ws), total, sum(one[w] > 0 for w in ws))
         assert np.isclose(lm.base_score, np.log10(alone).sum()) and np.isclose(lm.score, np.log10(both).sum(), atol=0.05)
     assert ngrams.score(table, table.where("false")).count() == 5
+    empty = docs(spark, [""] * 3000)  # a rounded pair count must not make an end more than certain
+    assert all(r.lm.score <= 0 for r in ngrams.score(empty, empty).collect())

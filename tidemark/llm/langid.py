@@ -27,9 +27,12 @@ PLACES = 1 << 17
 CHAIN = 200_000
 # Known words whose scores a task keeps at hand.
 REMEMBERED = 400_000
-# Fewer words than these cannot show that a text is in none of the languages: a single unseen
-# word of a known language looks the same.
-FEW_WORDS = 5
+
+
+def letter_words(text: str | None) -> list[str]:
+    """The lower-cased words of a text. Signs such as \u00bd or \u00b2, which are numbers to Unicode, are none."""
+    words = WORD.findall(text.lower()) if text else []
+    return words if not words or text.isascii() else [w for w in words if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def word_features(word: str) -> list[int]:
@@ -126,7 +129,7 @@ def train(texts: Sequence[tuple[str, Sequence[str]]], rounds: int = 25, seed: in
     """Fits a model on ``(language, words)`` pairs.
 
     The texts are cut into runs of up to ``run_words`` words and the runs of all languages
-    are shuffled into common chains, so the transitions are learned from real switches.
+    are shuffled into common chains, so the transitions are learned from switches made this way.
     """
     languages = sorted({lang for lang, _ in texts})
     rng = np.random.default_rng(seed)
@@ -189,7 +192,7 @@ def training_sample(docs: DataFrame, per_language: int = 150, words_each: int =
     rows = (usable.join(F.broadcast(chosen), usable[id_col] == chosen["_id"])
             .select(F.col(lang_col).alias("lang"), F.col(id_col), words.alias("_words"))
             .select("lang", F.slice("_words", start, words_each).alias("words")).collect())
-    found = [(r["lang"], WORD.findall(" ".join(r["words"]).lower())) for r in rows]
+    found = [(r["lang"], letter_words(" ".join(r["words"]))) for r in rows]
     return [(lang, ws) for lang, ws in found if ws]
 
 
@@ -230,7 +233,7 @@ def predict(model: Crf, text: Column) -> Column:
                 queue, owners, size = [], [], 0
 
             for i, t in enumerate(texts):
-                words = WORD.findall(t.lower()) if t else []
+                words = letter_words(t)
                 sizes[i] = len(words)
                 for at in range(0, len(words), CHAIN):
                     piece = words[at:at + CHAIN]
@@ -264,14 +267,15 @@ def identify(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> Da
 
 def keep_identified(docs: DataFrame, labelled: DataFrame, min_certainty: float = 0.5) -> DataFrame:
     """Drops documents without any letter and those whose words fit none of the languages: the
-    likeliest language of a word has a probability under ``min_certainty`` on average. Texts in
-    several languages stay, and so do those too short to tell. Without a labelled text every
-    document with a letter stays. Columns are those of ``docs``."""
+    likeliest language of a word has a probability under a limit on average. A mean over n words
+    is only known to about 1/sqrt(n), so the limit is that share below ``min_certainty``: one
+    unseen word of a known language stays. Texts in several languages stay too. Without a
+    labelled text every document with a letter stays. Columns are those of ``docs``."""
     sample = training_sample(labelled)
     if not sample:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     tagged = docs.select(F.struct(*docs.columns).alias("_row"), predict(train(sample), F.col("text")).alias("_found"))
-    fits = (F.col("_found.certainty") >= min_certainty) | (F.col("_found.n_words") < FEW_WORDS)
+    fits = F.col("_found.certainty") >= F.lit(min_certainty) * (1 - 1 / F.sqrt(F.greatest("_found.n_words", F.lit(1))))
     return tagged.where((F.col("_found.lang_pred") != UNKNOWN) & fits).select("_row.*")
 
 

@@ -15,10 +15,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import numbered, read_corpus, saved, word_list
+from tidemark.llm.rows import free_name, numbered, read_corpus, saved, word_list
 
 # A source may be repeated this often at most.
 MOST_PASSES = 3
+# Words of a budget that are left to the knapsack, besides this many of the longest documents.
+SEARCHED, LONGEST = 100_000, 8
 
 
 def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = (5, 2, 1),
@@ -49,38 +51,40 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = (5,
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their lengths add up to ``budget``,
-    or to the nearest sum below it that the search finds.
+    or to the nearest sum, above or below, that the documents left to the search allow.
 
     Every length first gives its proportional part, which keeps the source's mix of lengths,
-    and then the largest that fit are taken until less than the longest length is missing.
-    A bounded knapsack over the documents left fills that rest exactly where it can.
+    and then the largest that fit are taken until ``SEARCHED`` words and ``LONGEST`` times the
+    longest length are missing. A bounded knapsack over the documents left fills that rest. A budget no larger than
+    that is left to the knapsack alone, which then finds the best sum there is.
     """
     total = int((lengths * counts).sum())
+    taken = np.zeros(len(counts), dtype=np.int64)
     if budget <= 0 or total == 0:
-        return np.zeros_like(counts)
-    budget = min(budget, total)
-    taken = np.array([int(c) * budget // total for c in counts], dtype=np.int64)
-    missing = budget - int((lengths * taken).sum())
-    longest = int(lengths.max())
-    for i in np.argsort(-lengths, kind="stable"):
-        if missing <= longest:
-            break
-        more = min(int(counts[i] - taken[i]), max(0, missing - longest) // int(lengths[i]) + 1, missing // int(lengths[i]))
-        taken[i] += more
-        missing -= more * int(lengths[i])
-    if not missing:
         return taken
+    if budget >= total:
+        return counts.astype(np.int64)
+    longest = int(lengths.max())
+    missing, reserve = budget, SEARCHED + LONGEST * longest
+    if missing > reserve:
+        taken = np.array([int(c) * (budget - reserve) // total for c in counts], dtype=np.int64)
+        missing -= int((lengths * taken).sum())
+        for i in np.argsort(-lengths, kind="stable"):
+            more = min(int(counts[i] - taken[i]), max(0, missing - reserve) // int(lengths[i]))
+            taken[i] += more
+            missing -= more * int(lengths[i])
     # made_by[s]: the bundle of equal lengths that first reached the sum s
-    reached = np.zeros(missing + 1, dtype=bool)
+    top = missing + longest
+    reached = np.zeros(top + 1, dtype=bool)
     reached[0] = True
-    made_by = np.full(missing + 1, -1, dtype=np.int64)
+    made_by = np.full(top + 1, -1, dtype=np.int64)
     bundles: list[tuple[int, int]] = []
     for i in np.argsort(lengths, kind="stable"):
         free, size = int(counts[i] - taken[i]), 1
         while free and not reached[missing]:
             size = min(size, free)
             weight = size * int(lengths[i])
-            if weight > missing:
+            if weight > top:
                 break
             new = np.flatnonzero(reached[:-weight] & ~reached[weight:]) + weight
             made_by[new] = len(bundles)
@@ -89,7 +93,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
             free, size = free - size, size * 2
         if reached[missing]:
             break
-    at = int(np.flatnonzero(reached)[-1])
+    sums = np.flatnonzero(reached)
+    at = int(sums[np.abs(sums - missing).argmin()])
     while at:
         i, size = bundles[made_by[at]]
         taken[i] += size
@@ -142,9 +147,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int = 17, m
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int = 17) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, with the columns of ``docs``."""
-    passes = mix(docs, weights, seed).where("passes > 0").groupBy("doc_id").agg(F.max("passes").alias("passes"))
-    return (docs.join(passes, "doc_id").withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("passes"))))
+    """The mixed corpus: every document as often as the mix takes it, with the columns of ``docs``.
+    Rows without an id can't be told apart and are dropped; rows that share one are repeated alike."""
+    times = free_name(docs, "_times")
+    passes = mix(docs, weights, seed).where("passes > 0").groupBy("doc_id").agg(F.max("passes").alias(times))
+    return (docs.join(passes, "doc_id").withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times))))
             .select(docs.columns))
 
 

@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import read_corpus
+from tidemark.llm.rows import qualified, read_corpus
 from tidemark.session import new_run_dir
 
 END = 1        # counted once per text, after its last word
@@ -250,9 +250,7 @@ def score(docs: DataFrame, training: DataFrame, text_col: str = "text", prior: f
     empty and has one token, its end. An empty training table makes every word unknown.
     """
     spark = docs.sparkSession
-    path = new_run_dir(spark, "trie")
-    if path.startswith(("/", "file:/")):
-        path = "file:///" + path.removeprefix("file:").lstrip("/")
+    path = qualified(spark, new_run_dir(spark, "trie"))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     files = build(training, path, shards, text_col)
     level = [f for f in files if f["level"] == 1]
@@ -274,6 +272,7 @@ def score(docs: DataFrame, training: DataFrame, text_col: str = "text", prior: f
                 # each different pair is looked up once, in order, whatever its number in the lot
                 _, one, of_pair = np.unique(context * _U(0x9E3779B97F4A7C15) + tokens, return_index=True, return_inverse=True)
                 pairs = trie.pair_counts(context[one], tokens[one], shards)[of_pair]
+                pairs = np.minimum(pairs, before)  # a quantised count may be rounded up
                 both = (pairs + prior * alone) / (before + prior)
                 add = lambda x: np.add.reduceat(x, firsts)
                 out.append(pd.DataFrame({"n_tokens": add(np.ones(len(tokens), dtype=np.int64)), "n_known": add((counts > 0).astype(np.int64)),

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import numbered, read_corpus, saved
+from tidemark.llm.rows import free_name, numbered, read_corpus, saved
 
 # Sizes that agree in their leading bits form one class: exact below 2**12, within 0.05% above.
 CLASS_BITS = 12
@@ -94,9 +94,10 @@ def shard_documents(docs: DataFrame, shards: int, text_col: str = "text") -> Dat
     each other as the largest group allows. NULL texts count as empty ones. An existing
     column ``shard`` is replaced. An empty table stays empty.
     """
-    key = "_text_key"
+    docs = docs.drop("shard")
+    key = free_name(docs, "_text_key")
     where = group_shards(docs, shards, text_col).withColumnRenamed("text_key", key)
-    return docs.drop("shard").withColumn(key, text_key(F.col(text_col))).join(where, key).drop(key)
+    return docs.withColumn(key, text_key(F.col(text_col))).join(where, key).drop(key)
 
 
 def document_shards(spark, data_dir: str, shards: int = 8) -> DataFrame:
