@@ -24,7 +24,7 @@ from tidemark.llm.rows import free_name, read_corpus, saved
 
 LONGEST = 4             # words of the longest phrase
 LOT = 1_000_000         # windows that a task sorts together
-RANGE_BYTES = 1 << 25   # text whose windows one range of the order should hold
+RANGE_BYTES = 1 << 23   # text whose windows one range of the order should hold
 LOOKS = 64              # windows looked at to place each border between ranges
 
 # A-Z in lower case; punctuation and line ends, which no phrase crosses, as line ends.
@@ -147,7 +147,7 @@ def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col:
                 used, codes = np.unique(np.stack([c[a:b] for c in columns]), return_inverse=True)
                 rows["part"].append(part)
                 rows["words"].append(words.take(pa.array(used)))
-                rows["codes"].append(codes.astype("<i4").tobytes())
+                rows["codes"].append(codes.astype("<u2" if len(used) <= 1 << 16 else "<u4").tobytes())
                 rows["counts"].append(counts[a:b].astype("<i8").tobytes())
         lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows["words"])]).astype(np.int32),
                                          pa.concat_arrays([pa.array([], pa.binary()), *rows["words"]]))
@@ -173,9 +173,14 @@ def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col:
             _, lists, codes, counts = zip(*streams)
             rank, words = _ranks(pa.concat_arrays([pa.array([b""], pa.binary()), *(x.values for x in lists)]))
             first = np.cumsum([1, *(len(x.values) for x in lists)])
-            parts = [rank[np.frombuffer(c.as_py(), "<i4").reshape(LONGEST + 1, -1) + at] for c, at in zip(codes, first)]
-            columns, sums, _ = _tallied(list(np.concatenate(parts, axis=1)),
-                                        np.concatenate([np.frombuffer(c.as_py(), "<i8") for c in counts]))
+            counts = [np.frombuffer(c.as_py(), "<i8") for c in counts]
+            parts = []
+            for code, n, at in zip(codes, map(len, counts), first):
+                code = code.as_py()
+                code = np.frombuffer(code, f"<u{len(code) // n // (LONGEST + 1)}").reshape(LONGEST + 1, n)
+                parts.append(rank[code.astype(np.int64) + at])
+            columns, sums, _ = _tallied(list(np.concatenate(parts, axis=1)), np.concatenate(counts))
+            del lists, codes, counts, parts
             found = list(zip(*prefix_counts(columns, sums, words, least)))
             yield pa.record_batch([pa.array(found[0], pa.binary()), pa.array(found[1], pa.binary()),
                                    pa.array(found[2], pa.int64())], ["lang", "phrase", "n"])
