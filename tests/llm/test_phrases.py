@@ -45,9 +45,10 @@ def rows():
     return [(i, t, langs[i % 5], 1) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("lot, least, top", [(phrases.LOT, 3, 2000), (500, 5, 20)])
-def test_phrases_are_those_of_plain_counting(spark, monkeypatch, rows, lot, least, top):
+@pytest.mark.parametrize("lot, common, least, top", [(phrases.LOT, phrases.COMMON, 3, 2000), (500, 4, 5, 20)])
+def test_phrases_are_those_of_plain_counting(spark, monkeypatch, rows, lot, common, least, top):
     monkeypatch.setattr(phrases, "LOT", lot)
+    monkeypatch.setattr(phrases, "COMMON", common)
     got = phrases.collocations(spark.createDataFrame(rows, DOCS).repartition(3), least, top)
     assert sorted(map(tuple, got.collect())) == plain_phrases(rows, least, top)
 

@@ -11,6 +11,7 @@ those of the phrases that extend it by a word.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.rows import free_name, read_corpus, saved
 
 LONGEST = 4             # words of the longest phrase
-LOT = 1_000_000         # windows that a task sorts together
+LOT = 500_000           # windows that a task sorts together
 RANGE_BYTES = 1 << 23   # text whose windows one range of the order should hold
 LOOKS = 64              # windows looked at to place each border between ranges
+COMMON = 1 << 15        # common words that streams name by number instead of spelling them out
 
 # A-Z in lower case; punctuation and line ends, which no phrase crosses, as line ends.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -63,24 +65,27 @@ def _tallied(columns: Columns, counts: np.ndarray) -> tuple[Columns, np.ndarray,
     return [c[starts] for c in columns], np.add.reduceat(counts[order], starts), place
 
 
-def sorted_windows(texts: list[tuple[bytes, list[list[bytes]]]], borders: list[tuple[bytes, ...]]
-                   ) -> tuple[Columns, np.ndarray, np.ndarray, pa.Array]:
+def sorted_windows(texts: list[tuple[bytes, list[list[bytes]]]], borders: list[tuple[bytes, ...]], common: list[bytes]
+                   ) -> tuple[Columns, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """The different windows of ``(language, pieces)`` in order: the ranks of language and words
-    (0 after the end of a piece), how often each occurs, where each range begins, and the words."""
+    (0 after the end of a piece), how often each occurs, where each range begins, the ranks of
+    the common words, and all words by rank."""
     flat = [w for _, ps in texts for p in ps for w in p]
     lengths = np.array([len(p) for _, ps in texts for p in ps], dtype=np.int64)
     owner = np.repeat(np.arange(len(texts)), [sum(map(len, ps)) for _, ps in texts])
-    rank, words = _ranks(pa.array([*flat, *(lang for lang, _ in texts), *(w for b in borders for w in b), b""], pa.binary()))
+    rank, words = _ranks(pa.array([*flat, *(lang for lang, _ in texts), *(w for b in borders for w in b), *common, b""],
+                                  pa.binary()))
     n = len(flat)
     left = np.repeat(np.cumsum(lengths), lengths) - np.arange(n)
     code = np.concatenate([rank[:n], np.zeros(LONGEST, dtype=np.int32)])
     columns = [rank[n:n + len(texts)][owner], *(np.where(left > j, code[j:j + n], 0) for j in range(LONGEST))]
-    limits = rank[n + len(texts):-1].reshape(-1, LONGEST + 1)
+    limits, listed = np.split(rank[n + len(texts):-1], [len(borders) * (LONGEST + 1)])
+    limits = limits.reshape(-1, LONGEST + 1)
     columns = [np.concatenate([c, limits[:, j]]) for j, c in enumerate(columns)]
     columns, counts, place = _tallied(columns, np.concatenate([np.ones(n, np.int64), np.zeros(len(borders), np.int64)]))
     there = counts > 0
     begins = np.concatenate([[0], np.cumsum(there)[place[n:]] - there[place[n:]]]).astype(np.int64)
-    return [c[there] for c in columns], counts[there], begins, words
+    return [c[there] for c in columns], counts[there], begins, listed, words
 
 
 def prefix_counts(columns: Columns, counts: np.ndarray, words: pa.Array, least: int
@@ -108,12 +113,14 @@ def prefix_counts(columns: Columns, counts: np.ndarray, words: pa.Array, least:
             yield lang, b" ".join(phrase) if k else None, n
 
 
-def _range_borders(docs: DataFrame, ranges: int, size: int) -> list[tuple[bytes, ...]]:
-    """Windows that divide the order into ranges of about equal numbers, from a sample of places.
-    They decide which task counts what, not what is counted."""
+def _look_around(docs: DataFrame, ranges: int, size: int) -> tuple[list[tuple[bytes, ...]], list[bytes]]:
+    """Windows that divide the order into ranges of about equal numbers, and the commonest words,
+    from a sample of places. They decide which task counts what and how words are written on
+    the way, not what is counted."""
     n = docs.count()
-    share = min(1.0, ranges * LOOKS * 4 / max(n, 1))
-    rate = min(1.0, ranges * LOOKS * 6 / max(size * share, 1))
+    looks = ranges * LOOKS + 4 * COMMON
+    share = min(1.0, 4 * looks / max(n, 1))
+    rate = min(1.0, 6 * looks / max(size * share, 1))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(1)
@@ -127,7 +134,10 @@ def _range_borders(docs: DataFrame, ranges: int, size: int) -> list[tuple[bytes,
 
     seen = sorted(tuple(map(bytes, r["window"])) for r in
                   docs.sample(share, seed=1).mapInArrow(look, "window array<binary>").collect())
-    return sorted({seen[len(seen) * i // ranges] for i in range(1, ranges)}) if seen else []
+    if not seen:
+        return [], [b""]
+    words = Counter(w for window in seen for w in window)
+    return sorted({seen[len(seen) * i // ranges] for i in range(1, ranges)}), [w for w, _ in words.most_common(COMMON)]
 
 
 def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -137,17 +147,22 @@ def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col:
     docs = docs.select(F.col(lang_col).cast("binary").alias("lang"), F.col(text_col).cast("binary").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
-    borders = _range_borders(docs, ranges, size)
+    borders, common = _look_around(docs, ranges, size)
 
     def deal(texts: list) -> pa.RecordBatch:
-        columns, counts, begins, words = sorted_windows(texts, borders)
+        columns, counts, begins, listed, words = sorted_windows(texts, borders, common)
+        number = np.full(len(words), -1, dtype=np.int64)
+        number[listed] = np.arange(len(listed))
         rows = {"part": [], "words": [], "codes": [], "counts": []}
         for part, (a, b) in enumerate(zip(begins, [*begins[1:], len(counts)])):
             if a < b:
-                used, codes = np.unique(np.stack([c[a:b] for c in columns]), return_inverse=True)
+                windows = np.stack([c[a:b] for c in columns])
+                codes = number[windows]
+                spelt, codes[codes < 0] = np.unique(windows[codes < 0], return_inverse=True)
+                codes[number[windows] < 0] += len(common)
                 rows["part"].append(part)
-                rows["words"].append(words.take(pa.array(used)))
-                rows["codes"].append(codes.astype("<u2" if len(used) <= 1 << 16 else "<u4").tobytes())
+                rows["words"].append(words.take(pa.array(spelt)))
+                rows["codes"].append(codes.astype("<u2" if len(common) + len(spelt) <= 1 << 16 else "<u4").tobytes())
                 rows["counts"].append(counts[a:b].astype("<i8").tobytes())
         lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows["words"])]).astype(np.int32),
                                          pa.concat_arrays([pa.array([], pa.binary()), *rows["words"]]))
@@ -171,14 +186,14 @@ def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col:
         rows = (r for b in batches for r in zip(b["part"].to_pylist(), b["words"], b["codes"], b["counts"]))
         for _, streams in groupby(rows, key=lambda r: r[0]):
             _, lists, codes, counts = zip(*streams)
-            rank, words = _ranks(pa.concat_arrays([pa.array([b""], pa.binary()), *(x.values for x in lists)]))
-            first = np.cumsum([1, *(len(x.values) for x in lists)])
+            rank, words = _ranks(pa.concat_arrays([pa.array([*common, b""], pa.binary()), *(x.values for x in lists)]))
+            first = np.cumsum([1, *(len(x.values) for x in lists)])  # less the number of the first word spelt out
             counts = [np.frombuffer(c.as_py(), "<i8") for c in counts]
             parts = []
             for code, n, at in zip(codes, map(len, counts), first):
                 code = code.as_py()
                 code = np.frombuffer(code, f"<u{len(code) // n // (LONGEST + 1)}").reshape(LONGEST + 1, n)
-                parts.append(rank[code.astype(np.int64) + at])
+                parts.append(rank[np.where(code < len(common), code, code.astype(np.int64) + at)])
             columns, sums, _ = _tallied(list(np.concatenate(parts, axis=1)), np.concatenate(counts))
             del lists, codes, counts, parts
             found = list(zip(*prefix_counts(columns, sums, words, least)))
