@@ -119,7 +119,7 @@ def _look_around(docs: DataFrame, ranges: int, size: int) -> tuple[list[tuple[by
     the way, not what is counted."""
     n = docs.count()
     looks = ranges * LOOKS + 4 * COMMON
-    share = min(1.0, 4 * looks / max(n, 1))
+    share = min(1.0, looks / 32 / max(n, 1))
     rate = min(1.0, 6 * looks / max(size * share, 1))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
