@@ -5,8 +5,9 @@ The item joins its current order (N:1 on ``order_id``), the order's user (on the
 order side comes out of an aggregate hash-partitioned on its id, so only the item side
 shuffles for the first join. Users and products are dimensions: Spark broadcasts them
 when their measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (AQE measures
-at run time) and sort-merges otherwise; AQE's skew handling splits the flash-sale
-product's partition if the product side is too large to broadcast.
+at run time) and sort-merges otherwise. A dimension too large for that is joined with its
+heavy keys apart, so the flash-sale product's items do not end in one task
+(``tidemark.operators.heavy``).
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.bronze import COMPAT
+from tidemark.operators import heavy
+from tidemark.operators.bronze import COMPAT, history
 from tidemark.operators.silver import current_state, state_from_history
 from tidemark.spec import BY_TABLE
 
@@ -37,39 +39,50 @@ def join_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.join(o, items["order_id"] == o["_o_id"], "left").drop("_o_id")
 
 
-def join_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Adds the user's full name (left join on the order's user_id)."""
-    u = users.select(F.col("id").alias("_u_id"), F.col("full_name").alias("user_full_name"))
-    return rows.join(u, rows["user_id"] == u["_u_id"], "left").drop("_u_id")
+def join_users(rows: DataFrame, users: DataFrame, busiest: DataFrame | None = None) -> DataFrame:
+    """Adds the user's full name (left join on the order's user_id). ``busiest`` names users
+    whose rows are to be spread over tasks."""
+    return heavy.left_join(rows, users, "user_id", {"full_name": "user_full_name"}, busiest)
 
 
-def join_products(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Adds the product's current name, category and brand (left join on product_id)."""
-    p = products.select(F.col("id").alias("_p_id"), F.col("name").alias("product_name"),
-                        F.col("category").alias("product_category"),
-                        F.col("brand").alias("product_brand"))
-    return rows.join(p, rows["product_id"] == p["_p_id"], "left").drop("_p_id")
+def join_products(rows: DataFrame, products: DataFrame, busiest: DataFrame | None = None) -> DataFrame:
+    """Adds the product's current name, category and brand (left join on product_id). ``busiest``
+    names products whose rows are to be spread over tasks."""
+    return heavy.left_join(rows, products, "product_id", {"name": "product_name", "category": "product_category",
+                                                          "brand": "product_brand"}, busiest)
 
 
-def build_obt(items: DataFrame, orders: DataFrame, users: DataFrame,
-              products: DataFrame) -> DataFrame:
-    """The wide table from four current-state frames (clean types)."""
+def build_obt(items: DataFrame, orders: DataFrame, users: DataFrame, products: DataFrame,
+              busiest: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The wide table from four current-state frames (clean types). ``busiest`` may hold the
+    heavy keys of ``users`` and ``products``."""
+    busiest = busiest or {}
     rows = items.select(F.col("id").cast("int").alias("order_item_id"), "order_id", "product_id",
                         "quantity", "unit_price", F.col("event_timestamp").alias("timestamp"))
-    rows = join_products(join_users(join_orders(rows, orders), users), products)
-    return rows.select(*OBT_COLUMNS)
+    rows = join_users(join_orders(rows, orders), users, busiest.get("users"))
+    return join_products(rows, products, busiest.get("products")).select(*OBT_COLUMNS)
+
 
+def busiest_references(events: DataFrame, share: float = heavy.HEAVY_SHARE) -> dict[str, DataFrame]:
+    """The users and products that more than ``share`` of all versions of orders and items refer
+    to. Versions stand for current rows: they are there without building any state."""
+    rows = {"users": history(events, BY_TABLE["orders"], dedup=False, columns=("user_id",)).select("user_id"),
+            "products": history(events, BY_TABLE["order_items"], dedup=False, columns=("product_id",)).select("product_id")}
+    return {table: heavy.heavy_keys(df, df.columns[0], share) for table, df in rows.items()}
 
-def sales_obt(events: DataFrame) -> DataFrame:
+
+def sales_obt(events: DataFrame, isolate: bool | None = None) -> DataFrame:
     """The wide sales table over consumed envelopes (clean mode).
 
     Each current-state frame is built with only the columns Gold needs, so the history
-    scans read only those leaves of the nested images.
+    scans read only those leaves of the nested images. ``isolate`` joins users and products
+    with their heavy keys apart; by default it is decided by the estimated size of the envelopes.
     """
     st = {t: current_state(events, BY_TABLE[t], columns=cols)
           for t, cols in GOLD_COLUMNS.items()}
     items = st["order_items"].withColumnRenamed("timestamp", "event_timestamp")
-    return build_obt(items, st["orders"], st["users"], st["products"])
+    apart = heavy.is_large(events) if isolate is None else isolate
+    return build_obt(items, st["orders"], st["users"], st["products"], busiest_references(events) if apart else None)
 
 
 def sales_obt_from_histories(histories: dict[str, DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import line_amount
+from tidemark.operators import heavy
 from tidemark.session import work_root
 from tidemark.spec import BY_TABLE, MONEY_TYPE, SHOP
 
@@ -184,14 +185,22 @@ def column_violations(states: dict[str, DataFrame], specs=SHOP) -> DataFrame:
     return reduce(DataFrame.unionByName, out)
 
 
-def orphan_references(states: dict[str, DataFrame], specs=SHOP) -> DataFrame:
-    """Current rows whose foreign key names no current parent (NULL and 0 mean none)."""
+def orphan_references(states: dict[str, DataFrame], specs=SHOP, isolate: bool | None = None) -> DataFrame:
+    """Current rows whose foreign key names no current parent (NULL and 0 mean none).
+
+    ``isolate`` checks the heaviest keys apart, so that the rows of a very common parent are not
+    joined in one task; by default it is decided by the estimated size of the children.
+    """
     out = []
     for s in specs:
         for col, parent in s.references:
-            child = states[s.table].where(F.col(col).isNotNull() & (F.col(col) != 0))
-            parents = states[parent].select(F.col("id").alias("_pid"))
-            missing = child.join(parents, child[col] == parents["_pid"], "left_anti")
+            child = states[s.table].where(F.col(col).isNotNull() & (F.col(col) != 0)).select("id", col)
+            apart = heavy.is_large(child) if isolate is None else isolate
+            if apart:
+                known = states[parent].select("id", F.lit(True).alias("there"))
+                missing = heavy.left_join(child, known, col, {"there": "_there"}, heavy.heavy_keys(child, col)).where("_there is null")
+            else:
+                missing = child.join(states[parent].select(F.col("id").alias("_pid")), F.col(col) == F.col("_pid"), "left_anti")
             out.append(missing.select(F.lit(s.table).alias("table_name"), F.col("id").cast("bigint").alias("id"),
                                       F.lit(col).alias("column"), F.col(col).cast("bigint").alias("missing_id")))
     return reduce(DataFrame.unionByName, out)
