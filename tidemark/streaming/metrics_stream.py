@@ -12,6 +12,7 @@ from tidemark.operators import gold, metrics
 from tidemark.operators.bronze import drop_repeated_deliveries, history
 from tidemark.operators.silver import latest_by_key
 from tidemark.sources.history_store import last_marker, write_history, write_marker
+from tidemark.sources.state_store import merge_changes
 from tidemark.spec import SHOP
 from tidemark.streaming.runner import run_available
 
@@ -45,29 +46,21 @@ SILVER_COLUMNS = gold.GOLD_COLUMNS
 
 
 def fold_batch(spark: SparkSession, events: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Appends one micro-batch to Bronze, folds it into stored Silver state (tombstones
+    """Appends one micro-batch to Bronze, folds it into stored Silver state (deleted rows
     kept) and returns the per-category metrics over the new state.
 
-    State version N is built from the newest version before N plus batch N, so a
-    retried batch rebuilds the same version. The four tables are independent until the
-    wide table joins them, so their history and state writes run as concurrent jobs.
+    Each table's state rewrites only the buckets that the batch touches, and version N is
+    built from the newest version before N, so a retried batch rebuilds the same version. The
+    four tables are independent until the wide table joins them, so their history and state
+    writes run as concurrent jobs.
     """
     events = events.persist()
-    prev = last_marker(spark, root, "silver", batch_id)
 
     def fold(spec) -> DataFrame:
         hist = history(events, spec, with_partition=True)
         write_history(hist, f"{root}/bronze", spec.table, batch_id)
-        cols = SILVER_COLUMNS[spec.table]
-        rows = hist.select(F.col("id").cast("bigint").alias("id"), *cols, "operation", "timestamp", "seq")
-        if prev is not None:
-            rows = rows.unionByName(spark.read.parquet(f"{root}/silver/{spec.table}/v={prev}")
-                                    .select(*rows.columns))
-        state = latest_by_key(rows, ["id"], ["timestamp", "seq"],
-                              list(cols) + ["operation", "timestamp", "seq"])
-        path = f"{root}/silver/{spec.table}/v={batch_id}"
-        state.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        rows = hist.select(F.col("id").cast("bigint").alias("id"), *SILVER_COLUMNS[spec.table], "operation", "timestamp", "seq")
+        return merge_changes(spark, f"{root}/silver/{spec.table}", rows, batch_id)
 
     try:
         with ThreadPoolExecutor(max_workers=len(SHOP)) as pool:
