@@ -18,7 +18,7 @@ from tidemark.operators.bronze import COMPAT
 from tidemark.plans import warehouse
 from tidemark.session import new_run_dir
 from tidemark.sources import topic
-from tidemark.sources.history_store import table_dir, write_history
+from tidemark.sources.history_store import compact, table_dir, write_history
 from tidemark.sources.tables import SCHEMAS, read_envelopes, read_table, stream_table
 from tidemark.streaming import bronze_stream, drill, enrich, metrics_stream, state_stream
 from tidemark.spec import BY_TABLE, SHOP
@@ -276,6 +276,14 @@ def reconcile_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.differences(compared)
 
 
+def reconcile_by_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The differences between source and warehouse, found by comparing checksums of ranges of
+    ids first: the daily check of a warehouse that is nearly always right."""
+    sources, states = _sources(spark, data_dir), _states(_events(spark, data_dir))
+    return reduce(DataFrame.unionByName, [
+        reconcile.differences_by_checksum(t, sources[t], states[t]) for t in reconcile.COMPARED])
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-table counts of the source-to-warehouse reconciliation."""
     compared = reconcile.reconcile(_sources(spark, data_dir), _states(_events(spark, data_dir)))
@@ -307,6 +315,19 @@ def archive_history(spark: SparkSession, data_dir: str, cutoff_ms: int = DEFAULT
              .select(F.lit(s.table).alias("table_name"), "id", "operation", "timestamp", "seq") for s in SHOP])
 
 
+def compact_history(spark: SparkSession, data_dir: str, batch_ms: int = 86_400_000) -> DataFrame:
+    """Stores the histories as one batch per day, merges those into few files ordered by id and
+    time, and lists what the merged tables hold."""
+    out = new_run_dir(spark, "compact_history")
+    events = _events(spark, data_dir)
+    for s in SHOP:
+        (bronze.history(events, s, with_partition=True)
+         .withColumn("batch", F.floor(F.col("timestamp") / batch_ms).cast("int"))
+         .write.partitionBy("batch").parquet(table_dir(out, s.table)))
+        compact(spark, out, s.table)
+    return warehouse.bronze_keys(spark, out)
+
+
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records published to the topic but not yet in the warehouse, per table."""
     return reconcile.replication_lag(read_table(spark, data_dir, "topic_records"),
@@ -499,7 +520,7 @@ def rebuild_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registers vw_current_* and analytics_sales_obt for SQL; returns their row counts."""
-    return warehouse.register_views(spark, warehouse.event_histories(_events(spark, data_dir)))
+    return warehouse.register_views(spark, warehouse.event_histories(_events(spark, data_dir), dedup=False))
 
 
 def refresh_sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
