@@ -95,3 +95,15 @@ def test_enriched_rows_stay_as_written(spark, tmp_path):
             frame(spark, events).coalesce(1).write.parquet(f"{tmp_path}/in/f{number}")
         got = enrich.stream_enrich(spark, _stream(spark, f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/cp")
         assert sorted((r.order_item_id, r.product_name) for r in got.collect()) == expected
+
+
+def test_counted_offsets_are_kept_as_ranges(spark, tmp_path):
+    # made-up offsets: no gap but one, delivered in two overlapping parts and out of order
+    rows = lambda offsets: frame(spark, [event(o, 60_000 * (o % 3), "products", "INSERT", None, image("products", o, "a"))
+                                         for o in offsets])
+    rows([*range(400, 150, -1), *range(900, 950)]).coalesce(1).write.parquet(f"{tmp_path}/in/a")
+    rows(range(300)).coalesce(1).write.parquet(f"{tmp_path}/in/b")
+    got = metrics_stream.change_rate_per_minute(spark, _stream(spark, f"{tmp_path}/in"), str(tmp_path), f"{tmp_path}/cp")
+    assert sum(r.changes for r in got.collect()) == 401 + 50
+    kept = spark.read.parquet(f"{tmp_path}/ranges/v=1").select("first_offset", "last_offset").collect()
+    assert sorted(map(tuple, kept)) == [(0, 400), (900, 949)]

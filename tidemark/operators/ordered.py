@@ -118,3 +118,20 @@ def last_known(df: DataFrame, keys: list[str], order: list[str], value: str,
     joined = rows.join(carried, [*sk, _B, _F], "left")
     return (joined.withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")))
                   .drop("_rn", "_in", "_blast", "_carry", _B, _F, *sk))
+
+
+def running_total(df: DataFrame, keys: list[str], order: list[str], value: str, time_col: str,
+                  width_ms: int = DEFAULT_BUCKET_MS, out: str = "total", max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Adds ``out`` = the sum of ``value`` over the rows of the same key up to and including this
+    one in ``order``. ``order`` must be total and start with ``time_col``."""
+    rows, sk = _bucketed(df, keys, time_col, width_ms, max_rows)
+    in_bucket = Window.partitionBy(*sk, _B, _F).orderBy(*order)
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (rows.withColumn("_rn", F.row_number().over(in_bucket))
+                .withColumn("_in", F.sum(value).over(upto)).withColumn("_blast", F.sum(value).over(whole)))
+    before = Window.partitionBy(*sk).orderBy(_B, _F).rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.where(F.col("_rn") == 1).select(*sk, _B, _F, F.sum("_blast").over(before).alias("_carry"))
+    return (rows.join(carried, [*sk, _B, _F], "left")
+            .withColumn(out, F.col("_in") + F.coalesce("_carry", F.lit(0)))
+            .drop("_rn", "_in", "_blast", "_carry", _B, _F, *sk))

@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import audit, bronze, capture, codec, gold, metrics, reconcile, rules, silver, timeline
+from tidemark.operators import (audit, bronze, capture, codec, gold, metrics, reconcile, rolling, rules, silver,
+                                timeline, transactions)
 from tidemark.operators.bronze import COMPAT
-from tidemark.plans import warehouse
+from tidemark.plans import as_of, warehouse
 from tidemark.session import new_run_dir
 from tidemark.sources import topic
 from tidemark.sources.history_store import compact, table_dir, write_history
@@ -149,6 +150,17 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.top_products(gold.sales_obt(_events(spark, data_dir)))
 
 
+def rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct orders and customers, units and revenue per category over the 7 and 28 days
+    up to each day, from daily summaries that are stored first."""
+    out = new_run_dir(spark, "rolling_sales")
+    obt = gold.sales_obt(_events(spark, data_dir)).select(
+        "order_id", "user_id", "product_category", "quantity", "unit_price", "timestamp").checkpoint()
+    rolling.daily_sums(obt).write.parquet(f"{out}/sums")
+    rolling.daily_sets(obt).write.parquet(f"{out}/sets")
+    return rolling.rolling_sales(spark.read.parquet(f"{out}/sums"), spark.read.parquet(f"{out}/sets"))
+
+
 def approx_distinct_orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct order count per category for very large histories."""
     return metrics.approx_distinct_orders_by_category(gold.sales_obt(_events(spark, data_dir)))
@@ -321,13 +333,19 @@ def compact_history(spark: SparkSession, data_dir: str, batch_ms: int = 86_400_0
     out = new_run_dir(spark, "compact_history")
     events = _events(spark, data_dir)
     for s in SHOP:
-        (bronze.history(events, s, with_partition=True)
-         .withColumn("batch", F.floor(F.col("timestamp") / batch_ms).cast("int"))
+        rows = bronze.history(events, s, with_partition=True)
+        (rows.withColumn("batch", F.floor(F.col("timestamp") / batch_ms).cast("int"))
          .write.partitionBy("batch").parquet(table_dir(out, s.table)))
+        write_history(rows.where("false"), out, s.table, 0)  # gives a table without changes its columns
         compact(spark, out, s.table)
     return warehouse.bronze_keys(spark, out)
 
 
+def audit_stored_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topic offsets were stored never, once or repeatedly, as ranges per partition."""
+    return audit.stored_offset_ranges(read_table(spark, data_dir, "ingest_batches"))
+
+
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records published to the topic but not yet in the warehouse, per table."""
     return reconcile.replication_lag(read_table(spark, data_dir, "topic_records"),
@@ -398,6 +416,17 @@ def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read_topic_folder(spark, f"{out}/topic").select("seq", "key", "value", "partition")
 
 
+def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Releases captured changes as whole transactions. Changes of unfinished transactions and
+    those outside any are kept apart, with the BEGIN they follow. Each table is one write, so
+    readers see a transaction whole or not at all."""
+    out = new_run_dir(spark, "publish_transactions")
+    rows = transactions.assign_transactions(read_table(spark, data_dir, "change_feed")).checkpoint()
+    rows.where("commit_seq is null").select("seq", "kind", "begin_seq").write.parquet(f"{out}/held_back")
+    rows.where("commit_seq is not null").write.parquet(f"{out}/published")
+    return spark.read.parquet(f"{out}/published")
+
+
 # ---------------------------------------------------------------- baskets and orders
 
 def _basket_inputs(spark: SparkSession, data_dir: str):
@@ -523,6 +552,16 @@ def register_warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.register_views(spark, warehouse.event_histories(_events(spark, data_dir), dedup=False))
 
 
+AS_OF_INSTANTS = (1_772_928_000_000, 1_773_532_800_000, 1_774_137_600_000, 1_774_742_400_000)
+
+
+def register_as_of_views(spark: SparkSession, data_dir: str, instants: tuple[int, ...] = AS_OF_INSTANTS) -> DataFrame:
+    """Registers table functions that return current state and the wide table as of an instant;
+    lists their row counts at ``instants`` (by default four Sundays of March 2026)."""
+    names = as_of.register_as_of(spark, warehouse.event_histories(_events(spark, data_dir), dedup=False))
+    return as_of.count_rows_as_of(spark, names, instants)
+
+
 def refresh_sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catches the warehouse up with the topic, registers the views and returns the
     per-category dashboard metrics. A second run with nothing new writes nothing."""

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.silver import latest_by_key
 
-BUCKETS = 64
+BUCKETS = 16  # for small tables; a large one should start with as many as keep a bucket within a task
 _MANIFEST = "version bigint, buckets int, places map<int, bigint>, columns string"
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import epoch_ms_to_ntz
 from tidemark.operators import gold, metrics
+from tidemark.operators.audit import stored_offset_ranges
 from tidemark.operators.bronze import drop_repeated_deliveries, history
-from tidemark.operators.silver import latest_by_key
+from tidemark.operators.ordered import last_known
 from tidemark.sources.history_store import last_marker, write_history, write_marker
 from tidemark.sources.state_store import merge_changes
 from tidemark.spec import SHOP
@@ -21,25 +22,58 @@ def minute_of(ms):
     return epoch_ms_to_ntz(F.floor(ms / F.lit(60_000)) * F.lit(60_000))
 
 
+def unseen(records: DataFrame, ranges: DataFrame | None, width: int = 1 << 20) -> DataFrame:
+    """The records (``partition``, ``seq``, each once) whose offset lies in none of the ``ranges``."""
+    records = drop_repeated_deliveries(records)
+    if ranges is None:
+        return records
+    begins = ranges.select("partition", F.col("first_offset").alias("seq"), F.col("last_offset").alias("until"))
+    both = records.unionByName(begins, allowMissingColumns=True).withColumn("is_record", F.col("until").isNull())
+    # a range comes before the record at its first offset, and ranges do not overlap
+    found = last_known(both, ["partition"], ["seq", "is_record"], "until", "seq", width, out="seen_until")
+    return (found.where("is_record and (seen_until is null or seen_until < seq)")
+            .drop("until", "is_record", "seen_until"))
+
+
+def offset_ranges(records: DataFrame, block: int = 4096) -> DataFrame:
+    """``partition, first_offset, last_offset``: runs of successive offsets of distinct records,
+    cut at multiples of ``block``, so that no task gathers more than that many of them."""
+    held = records.groupBy("partition", F.floor(F.col("seq") / block)).agg(F.sort_array(F.collect_list("seq")).alias("at"))
+    at = F.col("at")
+    firsts = F.filter(at, lambda x, i: (i == 0) | (x != F.get(at, i - 1) + 1))
+    lasts = F.filter(at, lambda x, i: (i == F.size(at) - 1) | (x != F.get(at, i + 1) - 1))
+    return held.select("partition", F.explode(F.arrays_zip(firsts.alias("first_offset"), lasts.alias("last_offset"))).alias("r")) \
+               .select("partition", "r.first_offset", "r.last_offset")
+
+
 def change_rate_per_minute(spark: SparkSession, events: DataFrame, root: str,
                            checkpoint: str) -> DataFrame:
     """Records per table and minute of capture time, counted as records stream in.
 
-    Repeated deliveries are dropped by a streaming de-duplication on (partition, seq);
-    counts are an update-mode aggregate, so a late record updates its (old) minute. Each
-    micro-batch writes the counts it changed; the newest count of each minute wins.
+    Offsets that were counted are remembered as ranges per partition, so what is kept grows
+    with the gaps between offsets and not with the records, and a record delivered again at any
+    later time counts once. Each micro-batch writes the counts it adds and the ranges after
+    it, from those before it, so a retried batch writes the same; late records add to old minutes.
     """
-    counts = (drop_repeated_deliveries(events)
-              .groupBy(minute_of(F.col("timestamp")).alias("minute"), "table_name")
-              .agg(F.count(F.lit(1)).alias("changes")))
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)) \
-             .write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
-
-    run_available(counts.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
-    updates = spark.read.parquet(f"{root}/updates")
-    return latest_by_key(updates, ["minute", "table_name"], ["batch_id"], ["changes"])
+    def count(batch: DataFrame, batch_id: int) -> None:
+        before = last_marker(spark, root, "ranges", batch_id)
+        ranges = None if before is None else spark.read.parquet(f"{root}/ranges/v={before}")
+        new = unseen(batch.select("partition", "seq", "timestamp", "table_name"), ranges).persist()
+        try:
+            (new.groupBy(minute_of(F.col("timestamp")).alias("minute"), "table_name").agg(F.count(F.lit(1)).alias("changes"))
+             .write.mode("overwrite").parquet(f"{root}/added/batch={batch_id}"))
+            held = offset_ranges(new)
+            if ranges is not None:
+                held = held.unionByName(ranges)
+            stored_offset_ranges(held).where("times_stored > 0").drop("times_stored") \
+                .write.mode("overwrite").parquet(f"{root}/ranges/v={batch_id}")
+            write_marker(spark, root, "ranges", batch_id)
+        finally:
+            new.unpersist()
+
+    run_available(events.writeStream.foreachBatch(count), checkpoint)
+    return (spark.read.parquet(f"{root}/added").groupBy("minute", "table_name")
+            .agg(F.sum("changes").cast("bigint").alias("changes")))
 
 
 SILVER_COLUMNS = gold.GOLD_COLUMNS
