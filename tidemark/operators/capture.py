@@ -14,6 +14,8 @@ are NULL or do not parse as 0 (the wire format cannot tell these apart).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,6 +129,26 @@ def capture_changes(feed: DataFrame) -> DataFrame:
     return env.withColumn("key", routing_key())
 
 
+def unmapped_values(feed: DataFrame) -> DataFrame:
+    """Values that envelopes have no field for: those of new columns, and all of unknown tables.
+
+    One row per change and such column, with its text before and after the change.
+    """
+    rows = changes_with_metadata(feed).where(_reason().isNull())
+
+    def known(column: Column) -> Column:
+        hits = [(F.col("table_name") == s.table) & column.isin([c for c, _ in s.columns]) for s in SHOP]
+        return F.coalesce(reduce(Column.__or__, hits), F.lit(False))
+
+    values = F.transform("columns", lambda c, i: F.struct(
+        c.alias("column_name"), F.get("old", i).alias("old_value"), F.get("new", i).alias("new_value")))
+    at = F.array_position("columns", F.lit("id")).cast("int") - 1
+    row_id = F.when(F.col("kind") == "DELETE", F.get("old", at)).otherwise(F.get("new", at))
+    return (rows.select("seq", "table_name", F.col("kind").alias("operation"), row_id.alias("row_id"),
+                        F.explode(F.filter(values, lambda v: ~known(v["column_name"]))).alias("v"))
+            .select("seq", "table_name", "operation", "row_id", "v.*"))
+
+
 def schema_changes(feed: DataFrame) -> DataFrame:
     """Columns added or removed (and reordering) between consecutive relation versions."""
     rel = feed.where(F.col("kind") == "RELATION").select("seq", "relation_id", "table_name", "columns")

@@ -82,28 +82,33 @@ def current_order_items(events: DataFrame) -> DataFrame:
                     F.col("timestamp").alias("event_timestamp")))
 
 
-def stock_levels(events: DataFrame) -> DataFrame:
-    """Current stock per product from product history, with the number of its versions.
-
-    The version count must not count a record consumed twice, so it counts distinct
-    ``(partition, seq)``; Spark plans that as two partial aggregations, which keeps the
-    flash-sale product's many versions from landing in one task.
-    """
+def stock_versions(events: DataFrame) -> DataFrame:
+    """``id, stock_quantity, stock_before, operation, timestamp, seq, partition`` of every version of every
+    product, repeats included. ``stock_before`` is the stock ahead of the change; a new product opens with its own."""
     spec = BY_TABLE["products"]
     rows = events.where(F.col("table_name") == spec.table)
     b, a = F.col("before")[spec.branch], F.col("after")[spec.branch]
     moved = (F.col("operation") == "UPDATE") & (b["id"] != a["id"])
+    ahead = F.when(F.col("operation") == "INSERT", a["stock_quantity"]).otherwise(b["stock_quantity"]).alias("stock_before")
     versions = F.array(
         F.struct(row_field(spec, "id").alias("id"),
-                 row_field(spec, "stock_quantity").alias("stock_quantity"),
+                 row_field(spec, "stock_quantity").alias("stock_quantity"), ahead,
                  F.col("operation").alias("operation")),
-        F.when(moved, F.struct(b["id"].alias("id"), b["stock_quantity"].alias("stock_quantity"),
+        F.when(moved, F.struct(b["id"].alias("id"), b["stock_quantity"].alias("stock_quantity"), ahead,
                                F.lit("DELETE").alias("operation"))))
-    hist = (rows.select("partition", "seq", "timestamp", F.explode(versions).alias("v"))
+    return (rows.select("partition", "seq", "timestamp", F.explode(versions).alias("v"))
                 .where(F.col("v").isNotNull())
-                .select(F.col("v.id").alias("id"), F.col("v.stock_quantity").alias("stock_quantity"),
-                        F.col("v.operation").alias("operation"), "timestamp", "seq", "partition"))
-    agg = hist.groupBy("id").agg(
+                .select("v.*", "timestamp", "seq", "partition"))
+
+
+def stock_levels(events: DataFrame) -> DataFrame:
+    """Current stock per product from product history, with the number of its versions.
+
+    The version count must not count a record consumed twice, so it counts distinct
+    ``(partition, seq)``; Spark plans that as two partial aggregations, which keeps the
+    flash-sale product's many versions from landing in one task.
+    """
+    agg = stock_versions(events).groupBy("id").agg(
         F.max_by(F.struct("stock_quantity", "operation", "timestamp"),
                  F.struct("timestamp", "seq")).alias("_l"),
         F.count_distinct("partition", "seq").alias("changes"))

@@ -8,13 +8,14 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import (audit, bronze, capture, codec, gold, metrics, reconcile, rolling, rules, silver,
-                                timeline, transactions)
+from tidemark.operators import (audit, baskets, bronze, capture, codec, gold, metrics, net_changes, reconcile, rolling,
+                                rules, silver, stock, timeline, transactions)
 from tidemark.operators.bronze import COMPAT
 from tidemark.plans import as_of, warehouse
 from tidemark.session import new_run_dir
@@ -26,6 +27,10 @@ from tidemark.spec import BY_TABLE, SHOP
 
 # Default instant for the point-in-time report: 2026-03-15 00:00 UTC.
 DEFAULT_AS_OF_MS = 1_773_532_800_000
+# The week before it, from which changes are exported by default.
+EXPORT_FROM_MS = 1_772_928_000_000
+# Start of the forecast of a shop that has sold nothing.
+DEFAULT_FORECAST_DAY = dt.date(2026, 3, 15)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +91,12 @@ def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.stock_levels(_events(spark, data_dir))
 
 
+def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's stock explained by its sales; a remainder points to lost changes."""
+    return stock.stock_ledger(_events(spark, data_dir)).select(
+        "id", "opening_stock", "closing_stock", "units_sold", "unexplained")
+
+
 def oversold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose current stock is below zero (stock has no floor in the source)."""
     events = _events(spark, data_dir)
@@ -161,6 +172,21 @@ def rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling.rolling_sales(spark.read.parquet(f"{out}/sums"), spark.read.parquet(f"{out}/sets"))
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that customers buy together, and how far that exceeds chance."""
+    return baskets.bought_together(silver.current_order_items(_events(spark, data_dir)))
+
+
+def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected units per product and day. Stores the forecast for the seven days from the last
+    day with sales on, and returns that of the seven days before it beside what was sold."""
+    out = new_run_dir(spark, "forecast_demand")
+    daily = stock.daily_units(gold.sales_obt(_events(spark, data_dir))).checkpoint()
+    last = daily.agg(F.max("day")).first()[0] or DEFAULT_FORECAST_DAY
+    stock.forecast_week(daily, last).write.parquet(f"{out}/next_week")
+    return stock.check_forecast(daily, last - stock.WEEK)
+
+
 def approx_distinct_orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct order count per category for very large histories."""
     return metrics.approx_distinct_orders_by_category(gold.sales_obt(_events(spark, data_dir)))
@@ -341,6 +367,15 @@ def compact_history(spark: SparkSession, data_dir: str, batch_ms: int = 86_400_0
     return warehouse.bronze_keys(spark, out)
 
 
+def export_net_changes(spark: SparkSession, data_dir: str, from_ms: int = EXPORT_FROM_MS,
+                       to_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Writes the net difference of the warehouse between two instants, one row per changed id,
+    and returns it. ``net_changes.load_changes`` brings a copy up to date with it, also twice."""
+    out = new_run_dir(spark, "export_net_changes")
+    net_changes.net_changes(_events(spark, data_dir), from_ms, to_ms).write.parquet(f"{out}/changes")
+    return spark.read.parquet(f"{out}/changes")
+
+
 def audit_stored_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topic offsets were stored never, once or repeatedly, as ranges per partition."""
     return audit.stored_offset_ranges(read_table(spark, data_dir, "ingest_batches"))
@@ -388,6 +423,14 @@ def capture_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.capture_rejects(read_table(spark, data_dir, "change_feed"))
 
 
+def capture_unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the source values that envelopes drop, of new columns and new tables, so that they
+    can be loaded once the warehouse knows them."""
+    out = new_run_dir(spark, "capture_unmapped_values")
+    capture.unmapped_values(read_table(spark, data_dir, "change_feed")).write.mode("append").parquet(f"{out}/unmapped_values")
+    return spark.read.parquet(f"{out}/unmapped_values")
+
+
 def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns added or removed between consecutive versions of relation metadata."""
     return capture.schema_changes(read_table(spark, data_dir, "change_feed"))
