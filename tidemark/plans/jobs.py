@@ -516,22 +516,21 @@ def assign_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_orders_from_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn baskets into priced PENDING orders with new item ids and reduced stock.
 
-    Orders, items, stock changes and rejected lines are written together under one run
-    folder and a commit marker is written last, so readers see all of it or none.
+    Orders, items, stock changes and rejected lines are written as one unit: readers see all of
+    a run or none of it.
     """
     out = new_run_dir(spark, "create_orders_from_baskets")
-    baskets = read_table(spark, data_dir, "baskets")
+    requests = read_table(spark, data_dir, "baskets")
     lines, products = _basket_inputs(spark, data_dir)
     priced = rules.price_lines(lines, products).checkpoint()
     orders = rules.new_orders(priced, lines)
     items = rules.assign_ids(priced, "line_id", _max_item_id(spark, data_dir), out="id")
-    orders.write.parquet(f"{out}/orders")
-    items.select("id", "order_id", "product_id", "quantity", "unit_price", "line_id") \
-         .write.parquet(f"{out}/order_items")
-    rules.decrement_stock(products, lines).write.parquet(f"{out}/stock")
-    rules.rejected_basket_lines(baskets, products).write.parquet(f"{out}/rejects")
-    spark.createDataFrame([(out,)], "run string").write.json(f"{out}/_committed")
-    return spark.read.parquet(f"{out}/orders")
+    warehouse.write_new_orders(spark, {
+        "orders": orders,
+        "order_items": items.select("id", "order_id", "product_id", "quantity", "unit_price", "line_id"),
+        "stock": rules.decrement_stock(products, lines),
+        "rejects": rules.rejected_basket_lines(requests, products)}, out)
+    return warehouse.read_new_orders(spark, out)
 
 
 def import_catalogue(spark: SparkSession, data_dir: str, now: str = DEFAULT_TRIGGER_TIME) -> DataFrame:
@@ -566,11 +565,12 @@ def _segment_stream(spark: SparkSession, path: str):
     return open_stream
 
 
-def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams the topic into the four history tables, decoding each micro-batch once."""
+def stream_bronze(spark: SparkSession, data_dir: str, max_broken: int | None = None) -> DataFrame:
+    """Streams the topic into the four history tables, decoding each micro-batch once. A batch
+    with more than ``max_broken`` undecodable records fails; None stores them as rejects only."""
     out = new_run_dir(spark, "stream_bronze")
     records = stream_table(spark, data_dir, "topic_records")
-    return bronze_stream.stream_bronze(spark, records, f"{out}/warehouse", f"{out}/checkpoint")
+    return bronze_stream.stream_bronze(spark, records, f"{out}/warehouse", f"{out}/checkpoint", max_broken)
 
 
 def resume_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -582,12 +582,12 @@ def resume_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                               f"{out}/warehouse", f"{out}/checkpoint")
 
 
-def rebuild_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refills a fresh warehouse from the retained topic in one batch; reports per table
-    the rows, keys and time range written."""
+def rebuild_layers(spark: SparkSession, data_dir: str, max_broken: int | None = None) -> DataFrame:
+    """Refills a fresh warehouse from the retained topic in one batch, which fails above
+    ``max_broken`` undecodable records; reports per table the rows, keys and time range written."""
     out = new_run_dir(spark, "rebuild_layers")
     return warehouse.rebuild_layers(spark, read_table(spark, data_dir, "topic_records"),
-                                    f"{out}/warehouse")
+                                    f"{out}/warehouse", max_broken)
 
 
 def register_warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -605,12 +605,12 @@ def register_as_of_views(spark: SparkSession, data_dir: str, instants: tuple[int
     return as_of.count_rows_as_of(spark, names, instants)
 
 
-def refresh_sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_sales_dashboard(spark: SparkSession, data_dir: str, max_broken: int | None = None) -> DataFrame:
     """Catches the warehouse up with the topic, registers the views and returns the
     per-category dashboard metrics. A second run with nothing new writes nothing."""
     root = warehouse.warehouse_root_for(spark, data_dir)
     return warehouse.refresh_sales_dashboard(spark, _events(spark, data_dir),
-                                             read_table(spark, data_dir, "topic_records"), root)
+                                             read_table(spark, data_dir, "topic_records"), root, max_broken)
 
 
 MERGE_CUT_MS = 1_773_532_800_000

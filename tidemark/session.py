@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings every job expects. AQE re-plans joins and coalesces partitions from runtime
@@ -52,3 +56,16 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job under the shared work root."""
     return f"{work_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
+
+
+def run_together(spark: SparkSession, steps: list[Callable[[], Any]]) -> list[Any]:
+    """Runs the steps' Spark jobs at the same time and returns their results.
+
+    The jobs belong to the caller's job group, so stopping a stream cancels those that its
+    micro-batch started. It returns or raises only after every step has ended: no write of a
+    failed or cancelled batch is left running beside the batch's next attempt.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        # each step gets its own copy of the caller's settings
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [r.result() for r in running]

@@ -9,13 +9,12 @@ each of them once; no micro-batch has to read stored history.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.asof import enrich_items
 from tidemark.operators.bronze import history
+from tidemark.session import run_together
 from tidemark.sources.history_store import last_marker, read_history, write_history, write_marker
 from tidemark.spec import SHOP
 from tidemark.streaming.runner import run_available
@@ -56,10 +55,9 @@ def stream_enrich(spark: SparkSession, events: DataFrame, root: str, checkpoint:
     def land(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            with ThreadPoolExecutor(max_workers=len(SHOP)) as pool:
-                for done in [pool.submit(write_history, history(batch, spec, with_partition=True), f"{root}/bronze",
-                                         spec.table, batch_id) for spec in SHOP]:
-                    done.result()
+            run_together(spark, [
+                lambda s=s: write_history(history(batch, s, with_partition=True), f"{root}/bronze", s.table, batch_id)
+                for s in SHOP])
             write_marker(spark, root, "bronze", batch_id)
         finally:
             batch.unpersist()

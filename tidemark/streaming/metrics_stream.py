@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,10 @@ from tidemark.operators import gold, metrics
 from tidemark.operators.audit import stored_offset_ranges
 from tidemark.operators.bronze import drop_repeated_deliveries, history
 from tidemark.operators.ordered import last_known
+from tidemark.session import run_together
 from tidemark.sources.history_store import last_marker, write_history, write_marker
 from tidemark.sources.state_store import merge_changes
-from tidemark.spec import SHOP
+from tidemark.spec import SHOP, TABLES
 from tidemark.streaming.runner import run_available
 
 
@@ -97,9 +96,7 @@ def fold_batch(spark: SparkSession, events: DataFrame, root: str, batch_id: int)
         return merge_changes(spark, f"{root}/silver/{spec.table}", rows, batch_id)
 
     try:
-        with ThreadPoolExecutor(max_workers=len(SHOP)) as pool:
-            futures = {spec.table: pool.submit(fold, spec) for spec in SHOP}
-            states = {t: f.result() for t, f in futures.items()}
+        states = dict(zip(TABLES, run_together(spark, [lambda s=s: fold(s) for s in SHOP])))
         write_marker(spark, root, "silver", batch_id)
         return metrics.sales_by_category(gold.sales_obt_from_states(states))
     finally:
