@@ -14,7 +14,7 @@ from tidemark.operators import gold, metrics, silver
 from tidemark.plans import reference_sql as R
 from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.spec import BY_TABLE
-from tidemark.streaming import enrich, metrics_stream, state_stream
+from tidemark.streaming import enrich, metrics_stream, state_stream, stock_alerts
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +107,35 @@ def test_counted_offsets_are_kept_as_ranges(spark, tmp_path):
     assert sum(r.changes for r in got.collect()) == 401 + 50
     kept = spark.read.parquet(f"{tmp_path}/ranges/v=1").select("first_offset", "last_offset").collect()
     assert sorted(map(tuple, kept)) == [(0, 400), (900, 949)]
+
+
+def test_stock_alerts_over_many_batches(spark, split_log):
+    folder, events = split_log
+    out = tempfile.mkdtemp(prefix="tidemark-alerts-")
+    got = stock_alerts.stream_stock_alerts(spark, _stream(spark, folder), out, f"{out}/cp", threshold=40)
+    stock = {}
+    for r in stock_alerts.known_stock(events).orderBy("timestamp", "seq").collect():
+        stock.setdefault(r["id"], []).append((None if r["operation"] == "DELETE" else r["stock_quantity"], r["timestamp"], r["seq"]))
+    expected = [(product, seq, ts, now, before) for product, rows in stock.items()
+                for (before, _, _), (now, ts, seq) in zip([(None, 0, 0), *rows], rows)
+                if now is not None and now < 40 and (before is None or before >= 40)]
+    assert len(expected) > 10
+    assert as_bag(got.collect()) == as_bag(expected)
+    withdrawn = spark.read.parquet(f"{out}/reports").where("not raised")
+    assert not withdrawn.isEmpty()
+
+
+def test_late_stock_change_withdraws_and_raises_alerts(spark, tmp_path):
+    def sold_to(seq, ts, left):
+        return event(seq, ts, "products", "UPDATE", image("products", 3, "lamp"),
+                     image("products", 3, "lamp", "home", "acme", "5.00", left))
+
+    # (new changes, standing alerts as seq and previous stock)
+    runs = [([sold_to(1, 10, 2), sold_to(5, 50, -1)], [(5, 2)]),
+            ([sold_to(6, 60, -2)], [(5, 2)]),                   # still below: no further alert
+            ([sold_to(3, 30, -4)], [(3, 2)]),                   # it fell earlier than thought
+            ([sold_to(4, 40, 9), sold_to(6, 60, -2)], [(3, 2), (5, 9)])]  # and had recovered in between
+    for number, (changes, expected) in enumerate(runs):
+        frame(spark, changes).coalesce(1).write.parquet(f"{tmp_path}/in/f{number}")
+        got = stock_alerts.stream_stock_alerts(spark, _stream(spark, f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/cp")
+        assert sorted((r.seq, r.previous_stock) for r in got.collect()) == expected

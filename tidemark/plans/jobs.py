@@ -22,7 +22,7 @@ from tidemark.session import new_run_dir
 from tidemark.sources import topic
 from tidemark.sources.history_store import compact, table_dir, write_history
 from tidemark.sources.tables import SCHEMAS, read_envelopes, read_table, stream_table
-from tidemark.streaming import bronze_stream, drill, enrich, metrics_stream, state_stream
+from tidemark.streaming import bronze_stream, drill, enrich, metrics_stream, state_stream, stock_alerts
 from tidemark.spec import BY_TABLE, SHOP
 
 # Default instant for the point-in-time report: 2026-03-15 00:00 UTC.
@@ -669,6 +669,14 @@ def stream_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, stream_table(spark, data_dir, "cdc_events"), out, f"{out}/checkpoint")
 
 
+def stream_stock_alerts(spark: SparkSession, data_dir: str, threshold: int = 0) -> DataFrame:
+    """One alert each time a product's stock falls below ``threshold``, as stock changes stream
+    in. The default reports products sold beyond their stock."""
+    out = new_run_dir(spark, "stream_stock_alerts")
+    return stock_alerts.stream_stock_alerts(
+        spark, stream_table(spark, data_dir, "cdc_events"), out, f"{out}/checkpoint", threshold)
+
+
 def outage_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop ingestion, let the backlog build, resume from the checkpoint, then confirm
     the backlog is gone and reconcile the warehouse with the source."""
