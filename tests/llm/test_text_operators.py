@@ -326,3 +326,42 @@ def test_scores_match_plain_counts(spark):
     assert ngrams.score(table, table.where("false")).count() == 5
     empty = docs(spark, [""] * 3000)  # a rounded pair count must not make an end more than certain
     assert all(r.lm.score <= 0 for r in ngrams.score(empty, empty).collect())
+
+
+def test_alignment_alone_removes_what_pages_of_a_site_share(spark, sf001):
+    """Pages whose markup says nothing: no article element and no class, id or role. Each site gets two lines of
+    its own, made up for the test. They go wherever a host has different pages; of the article only lines go that
+    another page of the host has too."""
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").where("url is not null and html is not null")
+    host = F.regexp_extract("url", "//([^/]+)", 1)
+    silent = F.regexp_replace("html", r'(?i)\s(class|id|role)=("[^"]*"|\S+?(?=[\s>]))', "")
+    silent = F.regexp_replace(silent, "(?i)(</?)(article|main)", "$1div")
+    own = F.concat(F.lit("<body><div>Fresh every morning from "), host, F.lit("</div><p>This is the quay of "), host, F.lit("</p>"))
+    silent = F.replace(silent, F.lit("<body>"), own)
+
+    articles = {r.page_id: r.text.split("\n\n") for r in pagetext.extract(pages).collect()}
+    sites, printed = collections.defaultdict(dict), {}
+    for r in pages.select("page_id", "html", host.alias("host")).collect():
+        sites[r.host][r.page_id] = articles[r.page_id]
+        printed[r.page_id] = {line for _, line in pagetext.page_lines(r.html)}
+    got = {r.page_id: r.text.split("\n\n") for r in pagetext.extract(pages.withColumn("html", silent)).collect()}
+    checked, shortened = 0, 0
+    for site, texts in sites.items():
+        if len(set(map(tuple, texts.values()))) == 1:
+            continue
+        for page_id, article in texts.items():
+            checked += 1
+            assert not {f"Fresh every morning from {site}", f"This is the quay of {site}"} & set(got[page_id])
+            lost = set(article) - set(got[page_id])
+            shortened += bool(lost)
+            assert all(any(line in printed[other] for other in texts if other != page_id) for line in lost)
+    assert checked > 200 and shortened < checked * 0.05
+
+
+def test_the_same_article_beside_another_advert_stays():
+    # made-up pages whose markup says nothing
+    page = lambda advert, *body: "<div>Ships daily</div><div>" + advert + "</div>" + "".join(f"<p>{b}</p>" for b in body)
+    article = ["The tide table of this harbour", "High water comes at noon today"]
+    hashes = lambda html: pagetext.line_hashes(pagetext.page_lines(html))
+    near = [("/a/1?x", hashes(page("Buy rope", *article))), ("/b", hashes(page("Buy sails", "Gulls")))]
+    assert pagetext.main_text(page("Buy foam", *article), "/a/1", near) == "\n\n".join(["Buy foam", *article])

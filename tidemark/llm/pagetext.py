@@ -148,17 +148,23 @@ def main_text(page: str | None, path: str, neighbours: Sequence[tuple[str, Seque
     """The page's text without the lines it shares with the nearest neighbour ``(path, hashes)``.
 
     A neighbour that has all of the page's undecided lines is a copy of the page. It says
-    nothing about the template, so the other neighbour is asked.
+    nothing about the template, so the other neighbour is asked. One that has more than half of
+    their text may be the same article beside another advert: then the neighbour with less counts.
     """
     lines = page_lines(page)
     undecided = {i for i, (kind, _) in enumerate(lines) if kind == PLAIN}
     shared: set[int] = set()
     if undecided:
         hashes = line_hashes(lines)
+        whole, least = sum(len(lines[i][1]) for i in undecided), None
         for _, other in sorted(neighbours, key=lambda n: -_shared_path(path, n[0])):
             found = common_lines(hashes, list(other)) & undecided
-            if found != undecided or len(undecided) < sum(kind == ARTICLE for kind, _ in lines):
-                shared = found
+            if found == undecided and len(undecided) >= sum(kind == ARTICLE for kind, _ in lines):
+                continue
+            size = sum(len(lines[i][1]) for i in found)
+            if least is None or size < least:
+                shared, least = found, size
+            if 2 * size <= whole:
                 break
     return "\n\n".join(text for i, (kind, text) in enumerate(lines) if kind != CHROME and i not in shared)
 
