@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import work_root
 
 def bought_together(items: DataFrame) -> DataFrame:
     """Pairs of products that some order holds both of, with how far that exceeds chance.
@@ -13,6 +14,7 @@ def bought_together(items: DataFrame) -> DataFrame:
     several times holds it once. Only products of one order meet, so the work grows with the pairs
     found in orders, and an order with very many products is split by Spark's skew join.
     """
+    work_root(items.sparkSession)  # a place for the checkpoint
     held = (items.where("order_id <> 0 and product_id <> 0").select("order_id", "product_id").distinct()
             .checkpoint())  # used four times below
     per_product = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
