@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import work_root
 
+
 def bought_together(items: DataFrame) -> DataFrame:
     """Pairs of products that some order holds both of, with how far that exceeds chance.
 
